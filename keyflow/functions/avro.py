@@ -1,0 +1,356 @@
+"""Framed Avro records: a zero byte, a 4-byte big-endian schema id, then the body.
+
+Encoding is built from Column expressions, so it runs in the JVM inside
+whole-stage code generation: every number is written as the zigzag varint of
+its 64-bit value (which equals Avro's ``int`` encoding inside the 32-bit
+range), strings as length and UTF-8 bytes, an optional value as a union branch
+index then the value, and an array as item count, items and a closing 0.
+
+Decoding needs a parser that follows the writer's schema byte by byte, which
+Column expressions cannot express for nested and variable-length types, so it
+is a small Python codec applied to Arrow batches by a pandas UDF.  The schema
+text travels with each row from a join against the registry table, and parsed
+schemas are cached per worker.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from functools import lru_cache
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MAGIC = 0
+HEADER_BYTES = 5
+
+# ---------------------------------------------------------------------------
+# Column-side encoding
+
+
+def zigzag(n: Column) -> Column:
+    """Zigzag form of a 64-bit value: small magnitudes give small unsigned values."""
+    n = n.cast("long")
+    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+
+
+def varint_len(u: Column) -> Column:
+    """Bytes in the base-128 varint of ``u`` read as an unsigned 64-bit value."""
+    expr = F.when(u < 0, F.lit(10))
+    for k in range(1, 10):
+        expr = expr.when(u < F.lit(1 << (7 * k)), F.lit(k))
+    return expr.otherwise(F.lit(9))
+
+
+def varint_hex(u: Column) -> Column:
+    """Hex digits of the base-128 varint of ``u`` (unsigned 64-bit)."""
+    length = varint_len(u)
+    parts = []
+    for i in range(10):
+        group = F.shiftrightunsigned(u, 7 * i).bitwiseAND(F.lit(0x7F))
+        byte = F.when(length > i + 1, group.bitwiseOR(F.lit(0x80))).otherwise(group)
+        parts.append(F.when(length > i, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+    return F.concat(*parts)
+
+
+def number_hex(n: Column) -> Column:
+    return varint_hex(zigzag(n))
+
+
+def number_len(n: Column) -> Column:
+    """Encoded size in bytes of a number written as a zigzag varint."""
+    return varint_len(zigzag(n))
+
+
+def _type_name(avro_type: Any) -> str:
+    if isinstance(avro_type, dict):
+        return avro_type["type"]
+    if isinstance(avro_type, list):
+        return "union"
+    return avro_type
+
+
+def encode_hex(value: Column, avro_type: Any) -> Column:
+    """Hex digits of ``value`` encoded under the Avro type ``avro_type`` (parsed JSON)."""
+    kind = _type_name(avro_type)
+    if kind in ("int", "long"):
+        return number_hex(value)
+    if kind == "string":
+        raw = F.encode(value, "UTF-8")
+        return F.concat(number_hex(F.octet_length(raw)), F.hex(raw))
+    if kind == "boolean":
+        return F.when(value, F.lit("01")).otherwise(F.lit("00"))
+    if kind == "null":
+        return F.lit("")
+    if kind == "union":
+        branches = list(avro_type)
+        if len(branches) == 2 and "null" in branches:
+            null_at = branches.index("null")
+            other = branches[1 - null_at]
+            return (F.when(value.isNull(), F.lit(f"{2 * null_at:02X}"))
+                    .otherwise(F.concat(F.lit(f"{2 * (1 - null_at):02X}"), encode_hex(value, other))))
+        raise ValueError("only unions of null and one type are supported")
+    if kind == "array":
+        items = avro_type["items"]
+        body = F.array_join(F.transform(value, lambda item: encode_hex(item, items)), "")
+        return (F.when(F.size(value) == 0, F.lit("00"))
+                .otherwise(F.concat(number_hex(F.size(value)), body, F.lit("00"))))
+    if kind == "record":
+        return F.concat(*[encode_hex(value[f["name"]], f["type"]) for f in avro_type["fields"]])
+    raise ValueError(f"unsupported Avro type {kind}")
+
+
+def frame(schema_id: int, body_hex: Column) -> Column:
+    """Binary frame: magic byte, big-endian schema id, then the body."""
+    return F.unhex(F.concat(F.lit(f"{MAGIC:02X}{schema_id:08X}"), body_hex))
+
+
+def record_type(name: str, fields: Sequence[tuple[str, Any]]) -> dict:
+    return {"type": "record", "name": name, "fields": [{"name": n, "type": t} for n, t in fields]}
+
+
+def encode_record(schema_id: int, avro_record: dict, values: Sequence[Column]) -> Column:
+    """Frame of a record whose fields, in schema order, take ``values``."""
+    names = [f["name"] for f in avro_record["fields"]]
+    struct = F.struct(*[v.alias(n) for v, n in zip(values, names)])
+    return frame(schema_id, encode_hex(struct, avro_record))
+
+
+def fits_int(*values: Column) -> Column:
+    """True when every value lies in the signed 32-bit range."""
+    cond = F.lit(True)
+    for v in values:
+        cond = cond & v.between(-(2 ** 31), 2 ** 31 - 1)
+    return cond
+
+
+def schema_id_of(part: Column) -> Column:
+    """Schema id of a framed part: bytes 2-5, big-endian."""
+    return F.conv(F.hex(F.substring(part, 2, 4)), 16, 10).cast("int")
+
+
+def has_magic(part: Column) -> Column:
+    return (F.octet_length(part) >= HEADER_BYTES) & (F.substring(part, 1, 1) == F.unhex(F.lit("00")))
+
+
+# ---------------------------------------------------------------------------
+# Python codec, used inside tasks
+
+
+class AvroError(ValueError):
+    pass
+
+
+@lru_cache(maxsize=256)
+def parse_schema(text: str) -> Any:
+    """Parse schema JSON, resolving named types defined earlier in the same schema."""
+    names: dict[str, Any] = {}
+
+    def resolve(t: Any, namespace: str | None) -> Any:
+        if isinstance(t, str):
+            if t in names:
+                return names[t]
+            full = f"{namespace}.{t}" if namespace and "." not in t else t
+            return names.get(full, t)
+        if isinstance(t, list):
+            return [resolve(b, namespace) for b in t]
+        kind = t["type"]
+        if kind == "record":
+            ns = t.get("namespace", namespace)
+            rec = {"type": "record", "name": t["name"], "fields": []}
+            names[t["name"]] = rec
+            names[f"{ns}.{t['name']}" if ns else t["name"]] = rec
+            rec["fields"] = [{"name": f["name"], "type": resolve(f["type"], ns)} for f in t["fields"]]
+            return rec
+        if kind == "array":
+            return {"type": "array", "items": resolve(t["items"], namespace)}
+        if kind == "map":
+            return {"type": "map", "values": resolve(t["values"], namespace)}
+        if kind in ("enum", "fixed"):
+            names[t["name"]] = t
+            return t
+        return resolve(kind, namespace)
+
+    return resolve(json.loads(text), None)
+
+
+def _read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
+    shift = 0
+    result = 0
+    for i in range(max_bytes):
+        if pos >= len(buf):
+            raise AvroError("truncated varint")
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << shift
+        if b < 0x80:
+            return (result >> 1) ^ -(result & 1), pos
+        shift += 7
+    raise AvroError("varint too long")
+
+
+def _decode(buf: bytes, pos: int, t: Any) -> tuple[Any, int]:
+    kind = _type_name(t)
+    if kind == "int":
+        v, pos = _read_varint(buf, pos, 5)
+        if not -(2 ** 31) <= v < 2 ** 31:
+            raise AvroError("int out of range")
+        return v, pos
+    if kind == "long":
+        return _read_varint(buf, pos, 10)
+    if kind == "string":
+        n, pos = _read_varint(buf, pos, 10)
+        if n < 0 or pos + n > len(buf):
+            raise AvroError("bad string length")
+        try:
+            return buf[pos:pos + n].decode("utf-8"), pos + n
+        except UnicodeDecodeError as exc:
+            raise AvroError("bad utf-8") from exc
+    if kind == "bytes":
+        n, pos = _read_varint(buf, pos, 10)
+        if n < 0 or pos + n > len(buf):
+            raise AvroError("bad bytes length")
+        return buf[pos:pos + n].decode("latin-1"), pos + n
+    if kind == "null":
+        return None, pos
+    if kind == "boolean":
+        if pos >= len(buf) or buf[pos] > 1:
+            raise AvroError("bad boolean")
+        return buf[pos] == 1, pos + 1
+    if kind == "union":
+        idx, pos = _read_varint(buf, pos, 10)
+        if not 0 <= idx < len(t):
+            raise AvroError("bad union index")
+        return _decode(buf, pos, t[idx])
+    if kind == "enum":
+        idx, pos = _read_varint(buf, pos, 5)
+        if not 0 <= idx < len(t["symbols"]):
+            raise AvroError("bad enum index")
+        return t["symbols"][idx], pos
+    if kind in ("array", "map"):
+        items: list | dict = [] if kind == "array" else {}
+        while True:
+            count, pos = _read_varint(buf, pos, 10)
+            if count == 0:
+                return items, pos
+            if count < 0:
+                count = -count
+                _, pos = _read_varint(buf, pos, 10)
+            for _ in range(count):
+                if kind == "array":
+                    v, pos = _decode(buf, pos, t["items"])
+                    items.append(v)
+                else:
+                    k, pos = _decode(buf, pos, "string")
+                    v, pos = _decode(buf, pos, t["values"])
+                    items[k] = v
+    if kind == "record":
+        out = {}
+        for f in t["fields"]:
+            out[f["name"]], pos = _decode(buf, pos, f["type"])
+        return out, pos
+    raise AvroError(f"unsupported type {kind}")
+
+
+def decode_body(body: bytes, schema_text: str) -> Any:
+    """Decode a whole body; it must be consumed exactly."""
+    value, end = _decode(body, 0, parse_schema(schema_text))
+    if end != len(body):
+        raise AvroError("trailing bytes")
+    return value
+
+
+def _zigzag_varint(n: int) -> bytes:
+    u = (n << 1) ^ (n >> 63) if n < 0 else n << 1
+    u &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        if u < 0x80:
+            out.append(u)
+            return bytes(out)
+        out.append((u & 0x7F) | 0x80)
+        u >>= 7
+
+
+def _encode(value: Any, t: Any, out: bytearray) -> None:
+    kind = _type_name(t)
+    if kind in ("int", "long", "enum"):
+        out += _zigzag_varint(t["symbols"].index(value) if kind == "enum" else value)
+    elif kind in ("string", "bytes"):
+        raw = value.encode("utf-8" if kind == "string" else "latin-1")
+        out += _zigzag_varint(len(raw)) + raw
+    elif kind == "null":
+        pass
+    elif kind == "boolean":
+        out.append(1 if value else 0)
+    elif kind == "union":
+        for idx, branch in enumerate(t):
+            if (value is None) == (_type_name(branch) == "null"):
+                out += _zigzag_varint(idx)
+                _encode(value, branch, out)
+                return
+        raise AvroError("no union branch")
+    elif kind == "array":
+        if value:
+            out += _zigzag_varint(len(value))
+            for v in value:
+                _encode(v, t["items"], out)
+        out.append(0)
+    elif kind == "map":
+        if value:
+            out += _zigzag_varint(len(value))
+            for k, v in value.items():
+                _encode(k, "string", out)
+                _encode(v, t["values"], out)
+        out.append(0)
+    elif kind == "record":
+        for f in t["fields"]:
+            _encode(value.get(f["name"]), f["type"], out)
+    else:
+        raise AvroError(f"unsupported type {kind}")
+
+
+def encode_body(value: Any, schema_text: str) -> bytes:
+    out = bytearray()
+    _encode(value, parse_schema(schema_text), out)
+    return bytes(out)
+
+
+DECODED = T.StructType([
+    T.StructField("ok", T.BooleanType()),
+    T.StructField("json", T.StringType()),
+    T.StructField("same", T.BooleanType()),
+])
+
+
+@F.pandas_udf(DECODED)
+def decode_part(part: pd.Series, schema_text: pd.Series) -> pd.DataFrame:
+    """Decode framed parts whose schema is known.
+
+    Returns ``ok`` (the body decodes to exactly its length), ``json`` (the
+    decoded record, null unless ok) and ``same`` (re-encoding the decoded
+    record under the same schema gives back the original frame).
+    """
+    oks, texts, sames = [], [], []
+    for raw, text in zip(part, schema_text):
+        if raw is None or text is None:
+            oks.append(None)
+            texts.append(None)
+            sames.append(None)
+            continue
+        raw = bytes(raw)
+        try:
+            value = decode_body(raw[HEADER_BYTES:], text)
+        except (AvroError, RecursionError):
+            oks.append(False)
+            texts.append(None)
+            sames.append(None)
+            continue
+        oks.append(True)
+        texts.append(json.dumps(value, separators=(",", ":"), ensure_ascii=False))
+        sames.append(raw[:HEADER_BYTES] + encode_body(value, text) == raw)
+    return pd.DataFrame({"ok": oks, "json": texts, "same": sames})
