@@ -41,19 +41,29 @@ def zigzag(n: Column) -> Column:
 def varint_len(u: Column) -> Column:
     """Bytes in the base-128 varint of ``u`` read as an unsigned 64-bit value."""
     expr = F.when(u < 0, F.lit(10))
-    for k in range(1, 10):
+    for k in range(1, 9):
         expr = expr.when(u < F.lit(1 << (7 * k)), F.lit(k))
     return expr.otherwise(F.lit(9))
 
 
 def varint_hex(u: Column) -> Column:
-    """Hex digits of the base-128 varint of ``u`` (unsigned 64-bit)."""
-    length = varint_len(u)
+    """Hex digits of the base-128 varint of ``u`` (unsigned 64-bit).
+
+    Byte ``i`` holds bits ``7i`` to ``7i+6`` and has its high bit set when
+    higher bits remain; it is written when ``i`` is 0 or bits remain from
+    ``7i`` on.  The expression stays small enough for code generation.
+    """
     parts = []
     for i in range(10):
-        group = F.shiftrightunsigned(u, 7 * i).bitwiseAND(F.lit(0x7F))
-        byte = F.when(length > i + 1, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        parts.append(F.when(length > i, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+        rest = F.shiftrightunsigned(u, 7 * i)
+        low = rest.bitwiseAND(F.lit(0x7F))
+        if i < 9:
+            more = F.shiftrightunsigned(u, 7 * (i + 1)) != 0
+            byte = low + F.when(more, F.lit(0x80)).otherwise(F.lit(0))
+        else:
+            byte = low
+        text = F.lpad(F.hex(byte), 2, "0")
+        parts.append(text if i == 0 else F.when(rest != 0, text).otherwise(F.lit("")))
     return F.concat(*parts)
 
 

@@ -26,6 +26,7 @@ NO_MEMBER = "no_member"
 
 DECISION_SCHEMA = pa.schema([
     ("seq", pa.int64()),
+    ("part", pa.int32()),
     ("food_id", pa.int64()),
     ("zoo_id", pa.int64()),
     ("calories", pa.int64()),
@@ -71,13 +72,15 @@ class _Zoo:
 
 
 def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first") -> Iterator[pa.RecordBatch]:
-    """Decide each parcel of a partition sorted by (zoo_id, seq, kind).
-
-    Input columns: zoo_id, seq, kind, animal_id, cap, fill, food_id, calories.
-    A seed row sets a key's starting fill; a member row sets the cap of
-    (zoo_id, animal_id) and creates the key; a parcel row is decided against
-    the zoo's keys created so far.  Rows repeating the previous row's
-    (zoo_id, seq, kind) are redelivered copies and are skipped.
+    """Decide each parcel of a partition sorted by zoo_id, then arrival order.
+
+    Input columns: zoo_id, seq, part, kind, animal_id, cap, fill, food_id,
+    calories; seed rows come first in each zoo.  A seed row sets a key's
+    starting fill; a member row sets the cap of (zoo_id, animal_id) and
+    creates the key; a parcel row is decided against the zoo's keys created
+    so far.  ``seq`` and ``part`` identify a record and pass through to the
+    decision; rows repeating the previous row's (zoo_id, seq, part, kind) are
+    redelivered copies and are skipped.
     """
     first_fit = strategy == "first_fit"
     zoo = None
@@ -85,10 +88,10 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
     last = None
     for batch in batches:
         cols = batch.to_pydict()
-        zoos, seqs, kinds = cols["zoo_id"], cols["seq"], cols["kind"]
+        zoos, seqs, kinds, parts = cols["zoo_id"], cols["seq"], cols["kind"], cols["part"]
         animals, caps, seeds = cols["animal_id"], cols["cap"], cols["fill"]
         foods, amounts = cols["food_id"], cols["calories"]
-        out_seq, out_food, out_zoo, out_amount = [], [], [], []
+        out_seq, out_part, out_food, out_zoo, out_amount = [], [], [], [], []
         out_animal, out_fill, out_status = [], [], []
         out_offered, out_prior = [], []
         for i in range(len(seqs)):
@@ -96,7 +99,7 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
             if z != zoo:
                 zoo, state, last = z, _Zoo(), None
             if k != KIND_SEED:
-                ident = (s, k)
+                ident = (s, parts[i], k)
                 if ident == last:
                     continue
                 last = ident
@@ -108,6 +111,7 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
                 amount = amounts[i]
                 pick = state.first_fit(amount) if first_fit else state.first(amount)
                 out_seq.append(s)
+                out_part.append(parts[i])
                 out_food.append(foods[i])
                 out_zoo.append(z)
                 out_amount.append(amount)
@@ -131,7 +135,8 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
                         state.rejections[offered] = state.rejections.get(offered, 0) + 1
         if out_seq:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out_seq, pa.int64()), pa.array(out_food, pa.int64()),
+                [pa.array(out_seq, pa.int64()), pa.array(out_part, pa.int32()),
+                 pa.array(out_food, pa.int64()),
                  pa.array(out_zoo, pa.int64()), pa.array(out_amount, pa.int64()),
                  pa.array(out_animal, pa.int64()), pa.array(out_fill, pa.int64()),
                  pa.array(out_status, pa.string()), pa.array(out_offered, pa.int64()),

@@ -21,6 +21,7 @@ from keyflow.functions import folds
 
 DECISION_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
+    T.StructField("part", T.IntegerType()),
     T.StructField("food_id", T.LongType()),
     T.StructField("zoo_id", T.LongType()),
     T.StructField("calories", T.LongType()),
@@ -36,20 +37,27 @@ STRATEGIES = ("first", "first_fit")
 _LONG_MIN = -(2 ** 63)
 
 
-def _fold_input(members: DataFrame, parcels: DataFrame, seed: DataFrame | None) -> DataFrame:
+def _fold_input(members: DataFrame, parcels: DataFrame, seed: DataFrame | None,
+                order: Sequence[str]) -> DataFrame:
     null_long = F.lit(None).cast("long")
+
+    def part(df: DataFrame) -> Column:
+        return (F.col("part") if "part" in df.columns else F.lit(None)).cast("int").alias("part")
+
+    extra = [c for c in order if c not in ("seq", "kind", "part")]
     member_rows = members.select(
-        F.col("zoo_id"), F.col("seq"), F.lit(folds.KIND_MEMBER).alias("kind"),
+        F.col("zoo_id"), F.col("seq"), part(members), *extra, F.lit(folds.KIND_MEMBER).alias("kind"),
         F.col("animal_id"), F.col("max_calories").alias("cap"), null_long.alias("fill"),
         null_long.alias("food_id"), null_long.alias("calories"))
     parcel_rows = parcels.select(
-        F.col("zoo_id"), F.col("seq"), F.lit(folds.KIND_PARCEL).alias("kind"),
+        F.col("zoo_id"), F.col("seq"), part(parcels), *extra, F.lit(folds.KIND_PARCEL).alias("kind"),
         null_long.alias("animal_id"), null_long.alias("cap"), null_long.alias("fill"),
         F.col("food_id"), F.col("calories"))
     rows = member_rows.unionByName(parcel_rows)
     if seed is not None:
         seed_rows = seed.select(
-            F.col("zoo_id"), F.lit(_LONG_MIN).cast("long").alias("seq"),
+            F.col("zoo_id"), F.lit(_LONG_MIN).cast("long").alias("seq"), F.lit(None).cast("int").alias("part"),
+            *[F.lit(None).cast(member_rows.schema[c].dataType).alias(c) for c in extra],
             F.lit(folds.KIND_SEED).alias("kind"), F.col("animal_id"), null_long.alias("cap"),
             F.col("fill"), null_long.alias("food_id"), null_long.alias("calories"))
         rows = rows.unionByName(seed_rows)
@@ -61,6 +69,7 @@ def allocate(
     parcels: DataFrame,
     seed: DataFrame | None = None,
     strategy: str = "first",
+    order: Sequence[str] = ("seq", "kind"),
 ) -> DataFrame:
     """One decision per parcel.
 
@@ -69,7 +78,10 @@ def allocate(
     is never removed).  ``parcels``: valid parcels with seq, food_id, zoo_id
     and calories.  ``seed``: optional starting fills with zoo_id, animal_id
     and fill.  Rows repeating an earlier seq of their input count once, and a
-    member change applies before a parcel with the same seq.
+    member change applies before a parcel with the same seq.  ``order`` names
+    the columns giving the arrival order, where ``kind`` (member changes
+    before parcels) may sit anywhere; an optional ``part`` column identifies
+    a record together with ``seq`` and passes through to the decisions.
 
     With ``strategy="first"`` a parcel is offered to the zoo's lowest-id key
     only; with ``"first_fit"`` to each key in id order until one has room.
@@ -84,8 +96,10 @@ def allocate(
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
     kernel = folds.allocate_first if strategy == "first" else folds.allocate_first_fit
-    rows = _fold_input(members, parcels, seed)
-    ordered = rows.repartition(F.col("zoo_id")).sortWithinPartitions("zoo_id", "seq", "kind")
+    rows = _fold_input(members, parcels, seed, order)
+    seeds_first = F.col("kind") != F.lit(folds.KIND_SEED)
+    ordered = (rows.repartition(F.col("zoo_id"))
+               .sortWithinPartitions(F.col("zoo_id"), seeds_first, *[F.col(c) for c in order]))
     return ordered.mapInArrow(kernel, DECISION_SCHEMA)
 
 
