@@ -69,5 +69,5 @@ def late_parcels(spark: SparkSession, data_dir: str, lag_seconds: int = 3600,
     lag = F.unix_micros(F.col("max_before")) - F.unix_micros(F.col("ts"))
     j = j.withColumn("max_before", max_before)
     late = j.filter(lag > F.lit(lag_seconds * 1_000_000))
-    return late.select("seq", "ts", "zoo_id", "max_before",
+    return late.select("seq", "ts", "zoo_id", F.col("max_before").alias("max_ts_before"),
                        F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds"))
