@@ -1,0 +1,73 @@
+"""The feeding rules written as a user function for ``stateful_transform``.
+
+This is the record-at-a-time form of the feeding job: state per zoo holds the
+caps and fills of its keys, a member record upserts a cap, and a parcel is
+offered to the zoo's lowest-id key.  Running it through the generic stateful
+transform gives the same decisions as the built-in fold, which is the point
+of the query: user functions see records in key and arrival order with
+durable state per key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keyflow.functions import folds
+from keyflow.operators.stateful import stateful_transform
+from keyflow.plans import inputs
+
+OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("food_id", T.LongType()),
+    T.StructField("zoo_id", T.LongType()),
+    T.StructField("calories", T.LongType()),
+    T.StructField("animal_id", T.LongType()),
+    T.StructField("fill", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def feed_record(state: dict | None, row: dict) -> tuple[dict, list[dict]]:
+    """Apply one member change or parcel of a zoo to the zoo's state."""
+    state = state or {"caps": {}, "fills": {}, "last": None}
+    ident = (row["seq"], row["kind"])
+    if ident == state["last"]:
+        return state, []
+    state["last"] = ident
+    caps, fills = state["caps"], state["fills"]
+    if row["kind"] == folds.KIND_MEMBER:
+        caps[row["animal_id"]] = row["max_calories"]
+        return state, []
+    out = {"seq": row["seq"], "food_id": row["food_id"], "zoo_id": row["zoo_id"],
+           "calories": row["calories"], "animal_id": -1, "fill": 0}
+    if not caps:
+        out["status"] = folds.NO_MEMBER
+        return state, [out]
+    first = min(caps)
+    total = fills.get(first, 0) + row["calories"]
+    if total <= caps[first]:
+        fills[first] = total
+        out.update(animal_id=first, fill=total, status=folds.ACCEPTED)
+    else:
+        out["status"] = folds.OVER_CAPACITY
+    return state, [out]
+
+
+def feeding_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member upserts and valid parcels as one record stream keyed by zoo."""
+    members = inputs.member_upserts(inputs.animal_changes(spark, data_dir)).select(
+        "seq", F.lit(folds.KIND_MEMBER).alias("kind"), "zoo_id", "animal_id", "max_calories",
+        F.lit(None).cast("long").alias("food_id"), F.lit(None).cast("long").alias("calories"))
+    parcels = inputs.valid_parcels(inputs.food_parcels(spark, data_dir)).select(
+        "seq", F.lit(folds.KIND_PARCEL).alias("kind"), "zoo_id",
+        F.lit(None).cast("long").alias("animal_id"), F.lit(None).cast("long").alias("max_calories"),
+        "food_id", "calories")
+    return members.unionByName(parcels)
+
+
+def stateful_feeding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeding decisions from the feeding rules run as a user function per zoo."""
+    return stateful_transform(feeding_records(spark, data_dir), ["zoo_id"], ["seq", "kind"],
+                              feed_record, OUTPUT)

@@ -30,6 +30,8 @@ _MODULES_BY_VALUE = (
     "keyflow.functions.folds",
     "keyflow.functions.avro",
     "keyflow.streaming.processors",
+    "keyflow.operators.stateful",
+    "keyflow.plans.transforms",
 )
 
 
