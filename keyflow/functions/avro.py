@@ -1,6 +1,6 @@
 """Framed Avro records: a zero byte, a 4-byte big-endian schema id, then the body.
 
-Encoding is built from Column expressions, so it runs in the JVM inside
+Encoding is built as SQL expressions, so it runs in the JVM inside
 whole-stage code generation: every number is written as the zigzag varint of
 its 64-bit value (which equals Avro's ``int`` encoding inside the 32-bit
 range), strings as length and UTF-8 bytes, an optional value as a union branch
@@ -21,7 +21,7 @@ from functools import lru_cache
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,51 +29,92 @@ MAGIC = 0
 HEADER_BYTES = 5
 
 # ---------------------------------------------------------------------------
-# Column-side encoding
+# Encoding as SQL expressions
 
 
-def zigzag(n: Column) -> Column:
+def zigzag_sql(n: str) -> str:
     """Zigzag form of a 64-bit value: small magnitudes give small unsigned values."""
-    n = n.cast("long")
-    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+    v = f"CAST(({n}) AS BIGINT)"
+    return f"(shiftleft({v}, 1) ^ shiftright({v}, 63))"
 
 
-def varint_len(u: Column) -> Column:
+def varint_len_sql(u: str) -> str:
     """Bytes in the base-128 varint of ``u`` read as an unsigned 64-bit value."""
-    expr = F.when(u < 0, F.lit(10))
-    for k in range(1, 9):
-        expr = expr.when(u < F.lit(1 << (7 * k)), F.lit(k))
-    return expr.otherwise(F.lit(9))
+    cases = " ".join(f"WHEN ({u}) < {1 << (7 * k)}L THEN {k}" for k in range(1, 9))
+    return f"(CASE WHEN ({u}) < 0 THEN 10 {cases} ELSE 9 END)"
 
 
-def varint_hex(u: Column) -> Column:
+def varint_hex_sql(u: str, length: str | None = None) -> str:
     """Hex digits of the base-128 varint of ``u`` (unsigned 64-bit).
 
-    Byte ``i`` holds bits ``7i`` to ``7i+6`` and has its high bit set when
-    higher bits remain; it is written when ``i`` is 0 or bits remain from
-    ``7i`` on.  The expression stays small enough for code generation.
+    Byte ``i`` holds bits ``7i`` to ``7i+6``, with the high bit set on every
+    byte but the last.  The first eight bytes are packed into one long and
+    turned into hex at once; values of 2^56 and more need one or two bytes
+    more, written the same way.  ``length`` may name a column already holding
+    the varint's length.
     """
-    parts = []
-    for i in range(10):
-        rest = F.shiftrightunsigned(u, 7 * i)
-        low = rest.bitwiseAND(F.lit(0x7F))
-        if i < 9:
-            more = F.shiftrightunsigned(u, 7 * (i + 1)) != 0
-            byte = low + F.when(more, F.lit(0x80)).otherwise(F.lit(0))
+    length = length or varint_len_sql(u)
+
+    def byte(i: int) -> str:
+        more = f"(CASE WHEN {i} < {length} - 1 THEN 128L ELSE 0L END)"
+        return f"((shiftrightunsigned({u}, {7 * i}) & 127L) | {more})"
+
+    head_len = f"least({length}, 8)"
+    head = " + ".join(
+        f"(CASE WHEN {i} < {head_len} THEN shiftleft({byte(i)}, 8 * ({head_len} - 1 - {i})) ELSE 0L END)"
+        for i in range(8))
+    rest_len = f"({length} - 8)"
+    rest = " + ".join(
+        f"(CASE WHEN {i} < {rest_len} THEN shiftleft({byte(8 + i)}, 8 * ({rest_len} - 1 - {i})) ELSE 0L END)"
+        for i in range(2))
+    return (f"concat(lpad(hex({head}), 2 * {head_len}, '0'), "
+            f"CASE WHEN {length} > 8 THEN lpad(hex({rest}), 2 * {rest_len}, '0') ELSE '' END)")
+
+
+def with_number_hex(df: DataFrame, numbers: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add a hex column per (name, SQL expression) pair: the number's zigzag varint.
+
+    The zigzag value and the varint length are computed as their own columns
+    first, so every byte of the varint reads them instead of recomputing them.
+    """
+    if not numbers:
+        return df
+    zz = {f"_zz_{name}": F.expr(zigzag_sql(sql)) for name, sql in numbers}
+    lengths = {f"_vl_{name}": F.expr(varint_len_sql(f"_zz_{name}")) for name, _ in numbers}
+    hexes = {name: F.expr(varint_hex_sql(f"_zz_{name}", f"_vl_{name}")) for name, _ in numbers}
+    return df.withColumns(zz).withColumns(lengths).withColumns(hexes).drop(*zz, *lengths)
+
+
+def with_record(df: DataFrame, out: str, schema_id: int, avro_record: dict, values: Sequence[str]) -> DataFrame:
+    """Add binary column ``out``: the frame of a record whose fields take the SQL ``values``.
+
+    Numeric fields are encoded in staged columns (``with_number_hex``); other
+    fields inline.
+    """
+    numbers, parts = [], []
+    for i, (value, field) in enumerate(zip(values, avro_record["fields"])):
+        if _type_name(field["type"]) in ("int", "long"):
+            name = f"_hex_{out}_{i}"
+            numbers.append((name, value))
+            parts.append(name)
         else:
-            byte = low
-        text = F.lpad(F.hex(byte), 2, "0")
-        parts.append(text if i == 0 else F.when(rest != 0, text).otherwise(F.lit("")))
-    return F.concat(*parts)
+            parts.append(encode_hex_sql(value, field["type"]))
+    df = with_number_hex(df, numbers)
+    df = df.withColumn(out, F.expr(frame_sql(schema_id, f"concat({', '.join(parts)})")))
+    return df.drop(*[name for name, _ in numbers])
 
 
-def number_hex(n: Column) -> Column:
-    return varint_hex(zigzag(n))
+def number_hex_sql(n: str) -> str:
+    return varint_hex_sql(zigzag_sql(n))
 
 
-def number_len(n: Column) -> Column:
+def number_len_sql(n: str) -> str:
     """Encoded size in bytes of a number written as a zigzag varint."""
-    return varint_len(zigzag(n))
+    return varint_len_sql(zigzag_sql(n))
+
+
+def number_len(n: str) -> Column:
+    return F.expr(number_len_sql(n))
 
 
 def _type_name(avro_type: Any) -> str:
@@ -84,58 +125,61 @@ def _type_name(avro_type: Any) -> str:
     return avro_type
 
 
-def encode_hex(value: Column, avro_type: Any) -> Column:
-    """Hex digits of ``value`` encoded under the Avro type ``avro_type`` (parsed JSON)."""
+def encode_hex_sql(value: str, avro_type: Any, depth: int = 0) -> str:
+    """SQL giving the hex digits of ``value`` encoded under the Avro type ``avro_type``."""
     kind = _type_name(avro_type)
     if kind in ("int", "long"):
-        return number_hex(value)
+        return number_hex_sql(value)
     if kind == "string":
-        raw = F.encode(value, "UTF-8")
-        return F.concat(number_hex(F.octet_length(raw)), F.hex(raw))
+        raw = f"encode({value}, 'UTF-8')"
+        return f"concat({number_hex_sql(f'octet_length({raw})')}, hex({raw}))"
     if kind == "boolean":
-        return F.when(value, F.lit("01")).otherwise(F.lit("00"))
+        return f"(CASE WHEN {value} THEN '01' ELSE '00' END)"
     if kind == "null":
-        return F.lit("")
+        return "''"
     if kind == "union":
         branches = list(avro_type)
         if len(branches) == 2 and "null" in branches:
             null_at = branches.index("null")
             other = branches[1 - null_at]
-            return (F.when(value.isNull(), F.lit(f"{2 * null_at:02X}"))
-                    .otherwise(F.concat(F.lit(f"{2 * (1 - null_at):02X}"), encode_hex(value, other))))
+            inner = encode_hex_sql(value, other, depth)
+            return (f"(CASE WHEN ({value}) IS NULL THEN '{2 * null_at:02X}' "
+                    f"ELSE concat('{2 * (1 - null_at):02X}', {inner}) END)")
         raise ValueError("only unions of null and one type are supported")
     if kind == "array":
-        items = avro_type["items"]
-        body = F.array_join(F.transform(value, lambda item: encode_hex(item, items)), "")
-        return (F.when(F.size(value) == 0, F.lit("00"))
-                .otherwise(F.concat(number_hex(F.size(value)), body, F.lit("00"))))
+        var = f"item{depth}"
+        body = f"array_join(transform({value}, {var} -> {encode_hex_sql(var, avro_type['items'], depth + 1)}), '')"
+        return (f"(CASE WHEN size({value}) = 0 THEN '00' "
+                f"ELSE concat({number_hex_sql(f'size({value})')}, {body}, '00') END)")
     if kind == "record":
-        return F.concat(*[encode_hex(value[f["name"]], f["type"]) for f in avro_type["fields"]])
+        parts = [encode_hex_sql(f"{value}.{f['name']}", f["type"], depth) for f in avro_type["fields"]]
+        return f"concat({', '.join(parts)})"
     raise ValueError(f"unsupported Avro type {kind}")
 
 
-def frame(schema_id: int, body_hex: Column) -> Column:
+def frame_sql(schema_id: int, body_hex: str) -> str:
     """Binary frame: magic byte, big-endian schema id, then the body."""
-    return F.unhex(F.concat(F.lit(f"{MAGIC:02X}{schema_id:08X}"), body_hex))
+    return f"unhex(concat('{MAGIC:02X}{schema_id:08X}', {body_hex}))"
 
 
 def record_type(name: str, fields: Sequence[tuple[str, Any]]) -> dict:
     return {"type": "record", "name": name, "fields": [{"name": n, "type": t} for n, t in fields]}
 
 
-def encode_record(schema_id: int, avro_record: dict, values: Sequence[Column]) -> Column:
-    """Frame of a record whose fields, in schema order, take ``values``."""
-    names = [f["name"] for f in avro_record["fields"]]
-    struct = F.struct(*[v.alias(n) for v, n in zip(values, names)])
-    return frame(schema_id, encode_hex(struct, avro_record))
+def record_hex_sql(avro_record: dict, values: Sequence[str]) -> str:
+    """SQL for the hex body of a record whose fields, in schema order, take ``values``."""
+    parts = [encode_hex_sql(v, f["type"]) for v, f in zip(values, avro_record["fields"])]
+    return f"concat({', '.join(parts)})"
+
+
+def encode_record(schema_id: int, avro_record: dict, values: Sequence[str]) -> Column:
+    """Frame of a record whose fields, in schema order, take the SQL expressions ``values``."""
+    return F.expr(frame_sql(schema_id, record_hex_sql(avro_record, values)))
 
 
-def fits_int(*values: Column) -> Column:
+def fits_int(*values: str) -> Column:
     """True when every value lies in the signed 32-bit range."""
-    cond = F.lit(True)
-    for v in values:
-        cond = cond & v.between(-(2 ** 31), 2 ** 31 - 1)
-    return cond
+    return F.expr(" AND ".join(f"(({v}) BETWEEN -2147483648L AND 2147483647L)" for v in values))
 
 
 def schema_id_of(part: Column) -> Column:

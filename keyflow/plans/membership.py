@@ -149,16 +149,15 @@ def oversize_membership_records(spark: SparkSession, data_dir: str,
     deltas' encoded member sizes, so no member list is built.
     """
     d = deltas(kept_with_current(valid_animal_changes(spark, data_dir)))
-    item = avro.number_len(F.col("animal_id")) + avro.number_len(F.col("zoo_id")) \
-        + avro.number_len(F.col("max_calories"))
+    item = avro.number_len("animal_id") + avro.number_len("zoo_id") + avro.number_len("max_calories")
     w = (Window.partitionBy("zoo_id").orderBy("seq", "step")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = d.select(
         "zoo_id", F.sum("op").over(w).alias("n"),
         F.sum(F.col("op") * item).over(w).alias("items_bytes"))
-    key_bytes = F.lit(avro.HEADER_BYTES) + avro.number_len(F.col("zoo_id"))
+    key_bytes = F.lit(avro.HEADER_BYTES) + avro.number_len("zoo_id")
     value_bytes = F.lit(avro.HEADER_BYTES) + F.when(
-        F.col("n") == 0, F.lit(1)).otherwise(avro.number_len(F.col("n")) + F.col("items_bytes") + 1)
+        F.col("n") == 0, F.lit(1)).otherwise(avro.number_len("n") + F.col("items_bytes") + 1)
     sized = running.select("zoo_id", "n", (key_bytes + value_bytes).cast("long").alias("bytes"))
     return sized.groupBy("zoo_id").agg(
         F.max("n").cast("long").alias("max_members"),
@@ -171,11 +170,43 @@ ANIMAL_VALUE = avro.record_type("AnimalValue", [("animalId", "int"), ("zooId", "
 ZOO_ANIMALS_VALUE = avro.record_type("ZooAnimalsValue", [("animalValues", {"type": "array", "items": ANIMAL_VALUE})])
 
 
+def _with_set_records(df: DataFrame, items_hex: str, key_schema_id: int, value_schema_id: int,
+                      group: str = "zoo_id") -> DataFrame:
+    """Add ``key`` and ``value`` frames for member sets whose item hex digits are ``items_hex``.
+
+    The value is the item count, the items and a closing 0; an empty set is
+    the single 0 byte.
+    """
+    df = df.withColumn("_items", F.expr(items_hex)).withColumn("_n", F.size("_items"))
+    df = avro.with_number_hex(df, [("_n_hex", "_n")])
+    body = "(CASE WHEN _n = 0 THEN '00' ELSE concat(_n_hex, array_join(_items, ''), '00') END)"
+    df = df.withColumn("value", F.expr(avro.frame_sql(value_schema_id, body)))
+    df = avro.with_record(df, "key", key_schema_id, ZOO_ANIMALS_KEY, [group])
+    return df.drop("_items", "_n", "_n_hex")
+
+
 def membership_records(history: DataFrame, key_schema_id: int = 9, value_schema_id: int = 10) -> DataFrame:
     """Frame each history row as a record of the zoo-animals output topic."""
-    members = F.transform(F.col("members"), lambda m: F.struct(
-        m["animal_id"].alias("animalId"), m["zoo_id"].alias("zooId"), m["max_calories"].alias("maxCalories")))
-    return history.select(
-        "seq", "step", "zoo_id",
-        avro.encode_record(key_schema_id, ZOO_ANIMALS_KEY, [F.col("zoo_id")]).alias("key"),
-        avro.encode_record(value_schema_id, ZOO_ANIMALS_VALUE, [members]).alias("value"))
+    item = avro.record_hex_sql(ANIMAL_VALUE, ["m.animal_id", "m.zoo_id", "m.max_calories"])
+    framed = _with_set_records(history, f"transform(members, m -> {item})", key_schema_id, value_schema_id)
+    return framed.select("seq", "step", "zoo_id", "key", "value")
+
+
+def encoded_history(valid: DataFrame, key_schema_id: int = 9, value_schema_id: int = 10,
+                    n: Names = ZOO) -> DataFrame:
+    """History rows framed for the zoo-animals topic, each member encoded once per version.
+
+    A member's bytes depend only on its version, so they are computed on the
+    versions and the history's sets carry them; a set's record is then the
+    item count, its members' bytes in id order and the closing 0.
+    """
+    kept = kept_with_current(valid, n)
+    points = deltas(kept, n).select(n.order, "step", n.group).withColumn(
+        "_point", _point(F.col(n.order), F.col("step")))
+    versions = live_versions(kept, n)
+    versions = avro.with_number_hex(versions, [("_h1", n.key), ("_h2", n.group), ("_h3", n.cap)])
+    versions = versions.withColumn("hex", F.concat("_h1", "_h2", "_h3")).drop("_h1", "_h2", "_h3")
+    sets = sets_at_points(points, versions, n.group, [n.order, "step"],
+                          F.struct(F.col(n.key), F.col("hex")), n.key, point=F.col("ev._point"))
+    framed = _with_set_records(sets, "transform(members, m -> m.hex)", key_schema_id, value_schema_id, n.group)
+    return framed.select(n.order, "step", n.group, "key", "value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.partitioner import assign_partition
+from keyflow.functions.partitioner import with_partition
 from keyflow.operators import changelog as cl
 from keyflow.plans import inputs
 from keyflow.session import output_dir
@@ -17,7 +17,7 @@ def zoo_partition_assignment(spark: SparkSession, data_dir: str, counts: tuple[i
     changes = inputs.animal_changes(spark, data_dir).select("zoo_id")
     zoos = parcels.unionByName(changes).filter(F.col("zoo_id").isNotNull()).distinct()
     ns = F.explode(F.array(*[F.lit(n) for n in counts])).alias("n")
-    return zoos.select("zoo_id", ns).select("zoo_id", "n", assign_partition(F.col("zoo_id"), F.col("n")).alias("partition"))
+    return with_partition(zoos.select("zoo_id", ns), "zoo_id", "n")
 
 
 def partition_balance(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
@@ -25,7 +25,7 @@ def partition_balance(spark: SparkSession, data_dir: str, n: int = 8) -> DataFra
     parcels = inputs.food_parcels(spark, data_dir).filter(F.col("zoo_id").isNotNull())
     once = parcels.select("zoo_id", "seq").dropDuplicates(["zoo_id", "seq"])
     per_zoo = once.groupBy("zoo_id").agg(F.count("*").alias("parcels"))
-    per_part = per_zoo.groupBy(assign_partition(F.col("zoo_id"), n).alias("partition")).agg(
+    per_part = with_partition(per_zoo, "zoo_id", n).groupBy("partition").agg(
         F.sum("parcels").alias("parcels"), F.count("*").alias("zoos"))
     parts = spark.range(n).select(F.col("id").cast("int").alias("partition"))
     j = parts.join(per_part, "partition", "left").na.fill(0, ["parcels", "zoos"])
@@ -41,10 +41,9 @@ def co_partition(parcels: DataFrame, changes: DataFrame, n: int, out: str) -> di
     Each output is laid out in folders ``partition=<p>``, so a reader of one
     partition gets a zoo's parcels and members together.
     """
-    routed_parcels = parcels.filter(F.col("zoo_id").isNotNull()).withColumn(
-        "partition", assign_partition(F.col("zoo_id"), n))
-    routed_changes = changes.filter(F.col("value").isNotNull() & F.col("value.zoo_id").isNotNull()).withColumn(
-        "partition", assign_partition(F.col("value.zoo_id"), n))
+    routed_parcels = with_partition(parcels.filter(F.col("zoo_id").isNotNull()), "zoo_id", n)
+    routed_changes = with_partition(
+        changes.filter(F.col("value").isNotNull() & F.col("value.zoo_id").isNotNull()), "value.zoo_id", n)
     paths = {"parcels": f"{out}/parcels", "changes": f"{out}/changes"}
     write_records(routed_parcels.repartition(n, "partition"), paths["parcels"], partition_by=["partition"])
     write_records(routed_changes.repartition(n, "partition"), paths["changes"], partition_by=["partition"])

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import avro
-from keyflow.functions.partitioner import assign_partition
+from keyflow.functions.partitioner import with_partition
 from keyflow.operators import changelog as cl
 from keyflow.operators.allocation import allocate
 from keyflow.plans import inputs
 from keyflow.plans.feeding import feeding_decisions, seed_from_status_log, statuses_of
-from keyflow.plans.membership import Names, history_from_valid, membership_records, zoo_membership_history
+from keyflow.plans.membership import Names, encoded_history, history_from_valid, valid_animal_changes
 from keyflow.session import configure, output_dir
 from keyflow.sources.sinks import write_records
 from keyflow.sources.tables import read_records
@@ -199,20 +199,19 @@ ZOO_ID_ANIMAL_ID = avro.record_type("ZooIdAnimalId", [("zooId", "int"), ("animal
 
 def encode_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
     s = statuses_of(feeding_decisions(spark, data_dir))
-    z, a, f = F.col("zoo_id"), F.col("animal_id"), F.col("fill")
-    return s.select("seq", "zoo_id", "animal_id",
-                    avro.encode_record(7, ANIMAL_STATUS_KEY, [z, a]).alias("key"),
-                    avro.encode_record(8, ANIMAL_CALORIE_FILL, [f]).alias("value"),
-                    avro.fits_int(z, a, f).alias("fits_int"))
+    s = avro.with_record(s, "key", 7, ANIMAL_STATUS_KEY, ["zoo_id", "animal_id"])
+    s = avro.with_record(s, "value", 8, ANIMAL_CALORIE_FILL, ["fill"])
+    return s.select("seq", "zoo_id", "animal_id", "key", "value",
+                    avro.fits_int("zoo_id", "animal_id", "fill").alias("fits_int"))
 
 
 def processed_food_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decision framed for the processed-food topic, written to its output."""
     d = feeding_decisions(spark, data_dir)
-    nums = [F.col("food_id"), F.col("calories"), F.col("zoo_id"), F.col("animal_id"), F.col("fill")]
-    out = d.select("seq", avro.encode_record(5, OUTPUT_KEY, [F.col("food_id")]).alias("key"),
-                   avro.encode_record(6, OUTPUT_VALUE, nums).alias("value"),
-                   avro.fits_int(*nums).alias("fits_int"))
+    nums = ["food_id", "calories", "zoo_id", "animal_id", "fill"]
+    d = avro.with_record(d, "key", 5, OUTPUT_KEY, ["food_id"])
+    d = avro.with_record(d, "value", 6, OUTPUT_VALUE, nums)
+    out = d.select("seq", "key", "value", avro.fits_int(*nums).alias("fits_int"))
     path = output_dir(spark, "processed-food")
     write_records(out, path)
     return spark.read.parquet(path)
@@ -220,15 +219,15 @@ def processed_food_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_seed_state(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     seed = seed_from_status_log(spark, data_dir)
-    z, a = F.col("zoo_id"), F.col("animal_id")
-    return seed.select("zoo_id", "animal_id", assign_partition(z, n).alias("partition"),
-                       avro.encode_record(11, ZOO_ID_ANIMAL_ID, [z, a]).alias("key"),
-                       avro.encode_record(8, ANIMAL_CALORIE_FILL, [F.col("fill")]).alias("value"))
+    placed = with_partition(seed, "zoo_id", n)
+    placed = avro.with_record(placed, "key", 11, ZOO_ID_ANIMAL_ID, ["zoo_id", "animal_id"])
+    placed = avro.with_record(placed, "value", 8, ANIMAL_CALORIE_FILL, ["fill"])
+    return placed.select("zoo_id", "animal_id", "partition", "key", "value")
 
 
 def membership_output_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history row framed for the zoo-animals topic, written to its output."""
-    out = membership_records(zoo_membership_history(spark, data_dir))
+    out = encoded_history(valid_animal_changes(spark, data_dir))
     path = output_dir(spark, "zoo-animals")
     write_records(out, path)
     return spark.read.parquet(path)

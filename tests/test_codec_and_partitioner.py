@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyflow.functions import avro
-from keyflow.functions.partitioner import assign_partition
+from keyflow.functions.partitioner import with_partition
 
 SIMPLE = avro.record_type("SimpleCC", [("a", "int")])
 SIMPLE_TEXT = json.dumps(SIMPLE)
@@ -48,7 +48,7 @@ def partition_of(v: int, n: int) -> int:
 
 def partitions(spark, ids, n):
     df = spark.createDataFrame([(i,) for i in ids], "id long")
-    return [r.p for r in df.select(assign_partition(F.col("id"), n).alias("p")).orderBy("id").collect()]
+    return [r.partition for r in with_partition(df, "id", n).orderBy("id").collect()]
 
 
 def test_known_partitions(spark):
@@ -58,13 +58,13 @@ def test_known_partitions(spark):
 
 @pytest.mark.parametrize("n", [1, 2, 8, 16])
 def test_partitions_in_range(spark, n):
-    got = spark.range(1, 1001).select(assign_partition(F.col("id"), n).alias("p"))
-    assert got.filter((F.col("p") < 0) | (F.col("p") >= n)).count() == 0
+    got = with_partition(spark.range(1, 1001), "id", n)
+    assert got.filter((F.col("partition") < 0) | (F.col("partition") >= n)).count() == 0
 
 
 @pytest.mark.parametrize("n", [1, 8, 16, 32])
 def test_partition_balance(spark, n):
-    counts = (spark.range(1, 1_000_001).groupBy(assign_partition(F.col("id"), n).alias("p")).count().collect())
+    counts = with_partition(spark.range(1, 1_000_001), "id", n).groupBy("partition").count().collect()
     assert len(counts) == n
     assert all(int(r["count"] * 100 / 1_000_000) == 100 // n for r in counts)
 
@@ -77,7 +77,7 @@ def test_partitioner_matches_byte_level_hash(spark, ids):
 
 def test_simple_record_bytes_and_round_trip(spark):
     df = spark.createDataFrame([(1,), (None,)], "a int")
-    rec = F.when(F.col("a").isNotNull(), avro.encode_record(1, SIMPLE, [F.col("a")]))
+    rec = F.when(F.col("a").isNotNull(), avro.encode_record(1, SIMPLE, ["a"]))
     rows = df.select("a", rec.alias("b")).collect()
     encoded = {r.a: r.b for r in rows}
     assert bytes(encoded[1]) == bytes.fromhex("000000000102")
@@ -92,7 +92,7 @@ def test_column_encoder_matches_python_codec(spark, values):
     schema = avro.record_type("R", [("n", "long"), ("note", ["null", "string"])])
     text = json.dumps(schema)
     df = spark.createDataFrame(values, "n long, note string")
-    rows = df.select("n", "note", avro.encode_record(3, schema, [F.col("n"), F.col("note")]).alias("b")).collect()
+    rows = df.select("n", "note", avro.encode_record(3, schema, ["n", "note"]).alias("b")).collect()
     for r in rows:
         body = bytes(r.b)[5:]
         assert body == avro.encode_body({"n": r.n, "note": r.note}, text)
@@ -115,22 +115,18 @@ SIZE_VALUE = avro.record_type("SizeValue", [
 SIZE_LIST = avro.record_type("SizeList", [("values", {"type": "array", "items": SIZE_VALUE})])
 
 
-def _value_struct():
-    s = F.lit("a" * 15)
-    ones = F.sequence(F.lit(1).cast("long"), F.lit(10).cast("long"))
-    return F.struct(F.lit(1).alias("id"), F.lit(2).alias("fkId1"), F.lit(3).alias("fkId2"),
-                    F.lit(4).alias("fkId3"), *[s.alias(f"str{i}") for i in range(1, 7)],
-                    ones.alias("frs"), ones.alias("fts"))
+VALUE_SQL = ("named_struct('id', 1, 'fkId1', 2, 'fkId2', 3, 'fkId3', 4, "
+             + ", ".join(f"'str{i}', repeat('a', 15)" for i in range(1, 7))
+             + ", 'frs', sequence(1L, 10L), 'fts', sequence(1L, 10L))")
 
 
 @pytest.mark.parametrize("count,expected", [(None, 150), (5000, 620029), (10000, 1240030)])
 def test_record_sizes(spark, count, expected):
-    key = avro.encode_record(1, SIZE_KEY, [F.lit("k" * 15)])
+    key = avro.encode_record(1, SIZE_KEY, ["repeat('k', 15)"])
     if count is None:
-        value = avro.frame(2, avro.encode_hex(_value_struct(), SIZE_VALUE))
+        value = F.expr(avro.frame_sql(2, avro.encode_hex_sql(VALUE_SQL, SIZE_VALUE)))
     else:
-        values = F.transform(F.sequence(F.lit(1), F.lit(count)), lambda _: _value_struct())
-        value = avro.encode_record(2, SIZE_LIST, [values])
+        value = avro.encode_record(2, SIZE_LIST, [f"transform(sequence(1, {count}), i -> {VALUE_SQL})"])
     size = spark.range(1).select((F.octet_length(key) + F.octet_length(value)).alias("n")).first().n
     assert size == expected
     assert (size > 1048576) == (count == 10000)

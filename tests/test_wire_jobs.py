@@ -30,6 +30,24 @@ def test_encoded_status_records_decode_to_the_statuses(spark, sf001):
         assert bytes(r.key)[:5] == bytes.fromhex("0000000007")
 
 
+def test_encoded_history_equals_encoding_the_history(spark, sf001):
+    direct = membership.membership_records(membership.zoo_membership_history(spark, sf001))
+    shared = membership.encoded_history(membership.valid_animal_changes(spark, sf001))
+    assert direct.exceptAll(shared).count() == 0
+    assert shared.exceptAll(direct).count() == 0
+
+
+def test_encoded_members_decode_to_the_history(spark, sf001):
+    from keyflow.functions import avro
+    registry = {r.schema_id: r.schema for r in wire.schema_registry(spark, sf001).collect()}
+    history = membership.zoo_membership_history(spark, sf001)
+    rows = membership.membership_records(history).join(history, ["seq", "step", "zoo_id"]).limit(300).collect()
+    for r in rows:
+        decoded = avro.decode_body(bytes(r.value)[5:], registry[10])["animalValues"]
+        assert decoded == [{"animalId": m.animal_id, "zooId": m.zoo_id, "maxCalories": m.max_calories}
+                           for m in r.members]
+
+
 def test_membership_record_sizes_match_encoded_records(spark, sf001):
     records = membership.membership_records(membership.zoo_membership_history(spark, sf001))
     sized = records.groupBy("zoo_id").agg(
