@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from keyflow.functions import avro
 from keyflow.operators import changelog as cl
 from keyflow.operators.lookup import sets_at_points
+from keyflow.operators.scan import order_bounds, running_aggregate
 from keyflow.plans import inputs
 
 
@@ -80,7 +81,7 @@ def history_from_valid(valid: DataFrame, n: Names = ZOO) -> DataFrame:
     points = deltas(kept, n).select(n.order, "step", n.group).withColumn(
         "_point", _point(F.col(n.order), F.col("step")))
     versions = live_versions(kept, n)
-    return sets_at_points(points, versions, n.group, [n.order, "step"], n.member(), n.key,
+    return sets_at_points(points, versions, n.group, [n.order, "step"], n.member(),
                           point=F.col("ev._point"))
 
 
@@ -115,16 +116,32 @@ def zoo_membership_as_of(spark: SparkSession, data_dir: str,
     return current_membership(cl.valid_changes(flat))
 
 
-def size_timeline(valid: DataFrame, n: Names = ZOO) -> DataFrame:
-    """Members of the zoo after each delta: a running sum of the deltas' ops."""
+def size_timeline(valid: DataFrame, n: Names = ZOO, bounds: list | None = None) -> DataFrame:
+    """Members of the zoo after each delta: a running sum of the deltas' ops.
+
+    The sum runs per (zoo, block of arrival order), so a zoo with many changes
+    is spread over many tasks; ``bounds`` are the block boundaries of the
+    order column (computed from ``valid`` when not given).
+    """
     d = deltas(kept_with_current(valid, n), n)
-    w = (Window.partitionBy(n.group).orderBy(n.order, "step")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return d.select(n.order, "step", n.group, F.sum("op").over(w).cast("long").alias("member_count"))
+    if bounds is None:
+        bounds = order_bounds(valid, n.order, _blocks(valid))
+    t = running_aggregate(d, [n.group], [n.order, "step"], "op", "sum", "member_count", n.order, bounds)
+    return t.select(n.order, "step", n.group, F.col("member_count").cast("long").alias("member_count"))
+
+
+def _blocks(df: DataFrame) -> int:
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def seq_bounds(spark: SparkSession, data_dir: str) -> list:
+    """Block boundaries of the animals changelog's seq, from the raw table."""
+    raw = inputs.animal_changes(spark, data_dir)
+    return order_bounds(raw, "seq", _blocks(raw))
 
 
 def zoo_size_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_timeline(valid_animal_changes(spark, data_dir))
+    return size_timeline(valid_animal_changes(spark, data_dir), bounds=seq_bounds(spark, data_dir))
 
 
 def emptied_zoos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +167,10 @@ def oversize_membership_records(spark: SparkSession, data_dir: str,
     """
     d = deltas(kept_with_current(valid_animal_changes(spark, data_dir)))
     item = avro.number_len("animal_id") + avro.number_len("zoo_id") + avro.number_len("max_calories")
-    w = (Window.partitionBy("zoo_id").orderBy("seq", "step")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = d.select(
-        "zoo_id", F.sum("op").over(w).alias("n"),
-        F.sum(F.col("op") * item).over(w).alias("items_bytes"))
+    d = d.withColumn("_item_bytes", F.col("op") * item)
+    bounds = seq_bounds(spark, data_dir)
+    d = running_aggregate(d, ["zoo_id"], ["seq", "step"], "op", "sum", "n", "seq", bounds)
+    running = running_aggregate(d, ["zoo_id"], ["seq", "step"], "_item_bytes", "sum", "items_bytes", "seq", bounds)
     key_bytes = F.lit(avro.HEADER_BYTES) + avro.number_len("zoo_id")
     value_bytes = F.lit(avro.HEADER_BYTES) + F.when(
         F.col("n") == 0, F.lit(1)).otherwise(avro.number_len("n") + F.col("items_bytes") + 1)
@@ -207,6 +223,6 @@ def encoded_history(valid: DataFrame, key_schema_id: int = 9, value_schema_id: i
     versions = avro.with_number_hex(versions, [("_h1", n.key), ("_h2", n.group), ("_h3", n.cap)])
     versions = versions.withColumn("hex", F.concat("_h1", "_h2", "_h3")).drop("_h1", "_h2", "_h3")
     sets = sets_at_points(points, versions, n.group, [n.order, "step"],
-                          F.struct(F.col(n.key), F.col("hex")), n.key, point=F.col("ev._point"))
+                          F.struct(F.col(n.key), F.col("hex")), point=F.col("ev._point"))
     framed = _with_set_records(sets, "transform(members, m -> m.hex)", key_schema_id, value_schema_id, n.group)
     return framed.select(n.order, "step", n.group, "key", "value")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import changelog as cl
+from keyflow.operators.scan import order_bounds, running_aggregate
 from keyflow.plans import inputs
 
 SMALL_COUNT = 150
@@ -40,34 +41,19 @@ def heavy_hitter_zoos(spark: SparkSession, data_dir: str, share: float = 0.01) -
     return counts.crossJoin(total).filter(F.col("parcels") >= F.col("n") * share).select("zoo_id", "parcels")
 
 
-def late_parcels(spark: SparkSession, data_dir: str, lag_seconds: int = 3600,
-                 blocks: int | None = None) -> DataFrame:
+def late_parcels(spark: SparkSession, data_dir: str, lag_seconds: int = 3600) -> DataFrame:
     """Parcels whose ts is more than ``lag_seconds`` before the highest ts of earlier parcels.
 
-    The running maximum runs over the whole table in seq order.  The seq range
-    is cut into blocks at approximate quantiles; each block's maximum and the
-    maximum over all earlier blocks come from a small aggregate, and the
-    running maximum inside a block is a window over that block only, so the
-    scan is spread over as many tasks as there are blocks.
+    The running maximum runs over the whole table in seq order; it is split
+    into seq blocks (``keyflow.operators.scan``), so the scan is spread over as
+    many tasks as there are blocks instead of one.
     """
     parcels = inputs.food_parcels(spark, data_dir).select("seq", "ts", "zoo_id")
-    if blocks is None:
-        blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / blocks for i in range(1, blocks)]
-    bounds = parcels.approxQuantile("seq", probs, 0.001) if probs else []
-    bounds = sorted(set(int(b) for b in bounds))
-    bound_arr = F.array(*[F.lit(b).cast("long") for b in bounds]) if bounds else F.array().cast("array<long>")
-    block = F.size(F.filter(bound_arr, lambda b: b <= F.col("seq")))
-    once = cl.distinct_arrivals(parcels.withColumn("block", block), ["seq"], cluster=["block"])
-    block_max = once.groupBy("block").agg(F.max("ts").alias("block_max"))
-    wb = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before_block = block_max.select("block", F.max("block_max").over(wb).alias("before_block"))
-    w = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    within = once.withColumn("within", F.max("ts").over(w))
-    j = within.join(F.broadcast(before_block), "block", "left")
-    max_before = F.greatest(F.col("within"), F.col("before_block"))
-    lag = F.unix_micros(F.col("max_before")) - F.unix_micros(F.col("ts"))
-    j = j.withColumn("max_before", max_before)
-    late = j.filter(lag > F.lit(lag_seconds * 1_000_000))
-    return late.select("seq", "ts", "zoo_id", F.col("max_before").alias("max_ts_before"),
+    bounds = order_bounds(parcels, "seq", 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    once = cl.distinct_arrivals(parcels, ["seq"])
+    scanned = running_aggregate(once, [], ["seq"], "ts", "max", "max_ts_before", "seq", bounds,
+                                include_current=False)
+    lag = F.unix_micros(F.col("max_ts_before")) - F.unix_micros(F.col("ts"))
+    late = scanned.filter(lag > F.lit(lag_seconds * 1_000_000))
+    return late.select("seq", "ts", "zoo_id", "max_ts_before",
                        F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds"))

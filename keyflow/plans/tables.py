@@ -14,7 +14,7 @@ from keyflow.operators import changelog as cl
 from keyflow.operators.lookup import asof_join, first_key_intervals, key_versions, sets_at_points
 from keyflow.plans import inputs
 from keyflow.plans.feeding import seed_from_status_log
-from keyflow.plans.membership import deltas, kept_with_current, valid_animal_changes
+from keyflow.plans.membership import deltas, kept_with_current, seq_bounds, valid_animal_changes
 from keyflow.session import output_dir
 from keyflow.sources.sinks import write_records
 
@@ -185,8 +185,7 @@ def parcel_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = key_versions(members, ["zoo_id", "animal_id"], "seq", ["max_calories"])
     parcels = _parcels_once(spark, data_dir)
     sets = sets_at_points(parcels, versions, "zoo_id", ["seq", "food_id", "calories"],
-                          F.struct(F.col("animal_id"), F.col("max_calories")), "animal_id",
-                          inclusive_start=False)
+                          F.struct(F.col("animal_id"), F.col("max_calories")), inclusive_start=False)
     return sets.select("seq", "food_id", "zoo_id", "calories", "members")
 
 
@@ -194,7 +193,7 @@ def first_member_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's lowest-id member at arrival and that member's cap then."""
     members = inputs.member_upserts(inputs.animal_changes(spark, data_dir))
     created = members.groupBy("zoo_id", "animal_id").agg(F.min("seq").alias("created"))
-    firsts = first_key_intervals(created, "zoo_id", "animal_id", "created")
+    firsts = first_key_intervals(created, "zoo_id", "animal_id", "created", bounds=seq_bounds(spark, data_dir))
     parcels = _parcels_once(spark, data_dir).select("seq", "zoo_id")
     with_first = asof_join(parcels, firsts, ["zoo_id"], F.col("ev.seq"), inclusive_start=False)
     with_first = with_first.select("seq", "zoo_id", "animal_id")

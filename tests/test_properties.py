@@ -66,3 +66,23 @@ def test_capped_running_sum_equals_loop(spark, rows, parts):
         if accepted:
             fills[k] = total
         assert got[(k, o)] == (accepted, fills.get(k, 0))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(-50, 50)), min_size=1, max_size=60),
+       st.integers(1, 6), st.sampled_from(["sum", "min", "max"]), st.booleans())
+def test_blocked_running_aggregate_equals_window(spark, rows, blocks, kind, include_current):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from keyflow.operators.scan import running_aggregate
+    data = [(k, i * 10, v) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k long, o long, v long")
+    got = running_aggregate(df, ["k"], ["o"], "v", kind, "r", "o", blocks=blocks, include_current=include_current)
+    end = Window.currentRow if include_current else -1
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, end)
+    agg = {"sum": F.sum, "min": F.min, "max": F.max}[kind]
+    expected = df.withColumn("r", agg("v").over(w))
+    if kind == "sum":
+        expected = expected.withColumn("r", F.coalesce("r", F.lit(0)))
+    assert sorted(got.select("k", "o", "r").collect()) == sorted(expected.select("k", "o", "r").collect())
