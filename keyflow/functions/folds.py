@@ -27,6 +27,7 @@ NO_MEMBER = "no_member"
 DECISION_SCHEMA = pa.schema([
     ("seq", pa.int64()),
     ("part", pa.int32()),
+    ("ts", pa.timestamp("us", tz="UTC")),
     ("food_id", pa.int64()),
     ("zoo_id", pa.int64()),
     ("calories", pa.int64()),
@@ -74,8 +75,8 @@ class _Zoo:
 def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first") -> Iterator[pa.RecordBatch]:
     """Decide each parcel of a partition sorted by zoo_id, then arrival order.
 
-    Input columns: zoo_id, seq, part, kind, animal_id, cap, fill, food_id,
-    calories; seed rows come first in each zoo.  A seed row sets a key's
+    Input columns: zoo_id, seq, part, ts, kind, animal_id, cap, fill,
+    food_id, calories; seed rows come first in each zoo.  A seed row sets a key's
     starting fill; a member row sets the cap of (zoo_id, animal_id) and
     creates the key; a parcel row is decided against the zoo's keys created
     so far.  ``seq`` and ``part`` identify a record and pass through to the
@@ -87,10 +88,13 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
     state = _Zoo()
     last = None
     for batch in batches:
-        cols = batch.to_pydict()
+        cols = batch.select(["zoo_id", "seq", "kind", "part", "animal_id", "cap", "fill", "food_id",
+                             "calories"]).to_pydict()
         zoos, seqs, kinds, parts = cols["zoo_id"], cols["seq"], cols["kind"], cols["part"]
         animals, caps, seeds = cols["animal_id"], cols["cap"], cols["fill"]
         foods, amounts = cols["food_id"], cols["calories"]
+        times = batch.column("ts")
+        keep = []
         out_seq, out_part, out_food, out_zoo, out_amount = [], [], [], [], []
         out_animal, out_fill, out_status = [], [], []
         out_offered, out_prior = [], []
@@ -111,6 +115,7 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
                 amount = amounts[i]
                 pick = state.first_fit(amount) if first_fit else state.first(amount)
                 out_seq.append(s)
+                keep.append(i)
                 out_part.append(parts[i])
                 out_food.append(foods[i])
                 out_zoo.append(z)
@@ -136,6 +141,7 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
         if out_seq:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out_seq, pa.int64()), pa.array(out_part, pa.int32()),
+                 times.take(pa.array(keep, pa.int64())).cast(pa.timestamp("us", tz="UTC")),
                  pa.array(out_food, pa.int64()),
                  pa.array(out_zoo, pa.int64()), pa.array(out_amount, pa.int64()),
                  pa.array(out_animal, pa.int64()), pa.array(out_fill, pa.int64()),

@@ -22,6 +22,7 @@ from keyflow.functions import folds
 DECISION_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("part", T.IntegerType()),
+    T.StructField("ts", T.TimestampType()),
     T.StructField("food_id", T.LongType()),
     T.StructField("zoo_id", T.LongType()),
     T.StructField("calories", T.LongType()),
@@ -44,19 +45,23 @@ def _fold_input(members: DataFrame, parcels: DataFrame, seed: DataFrame | None,
     def part(df: DataFrame) -> Column:
         return (F.col("part") if "part" in df.columns else F.lit(None)).cast("int").alias("part")
 
-    extra = [c for c in order if c not in ("seq", "kind", "part")]
+    def ts(df: DataFrame) -> Column:
+        return (F.col("ts") if "ts" in df.columns else F.lit(None)).cast("timestamp").alias("ts")
+
+    extra = [c for c in order if c not in ("seq", "kind", "part", "ts")]
     member_rows = members.select(
-        F.col("zoo_id"), F.col("seq"), part(members), *extra, F.lit(folds.KIND_MEMBER).alias("kind"),
+        F.col("zoo_id"), F.col("seq"), part(members), ts(members), *extra, F.lit(folds.KIND_MEMBER).alias("kind"),
         F.col("animal_id"), F.col("max_calories").alias("cap"), null_long.alias("fill"),
         null_long.alias("food_id"), null_long.alias("calories"))
     parcel_rows = parcels.select(
-        F.col("zoo_id"), F.col("seq"), part(parcels), *extra, F.lit(folds.KIND_PARCEL).alias("kind"),
+        F.col("zoo_id"), F.col("seq"), part(parcels), ts(parcels), *extra, F.lit(folds.KIND_PARCEL).alias("kind"),
         null_long.alias("animal_id"), null_long.alias("cap"), null_long.alias("fill"),
         F.col("food_id"), F.col("calories"))
     rows = member_rows.unionByName(parcel_rows)
     if seed is not None:
         seed_rows = seed.select(
             F.col("zoo_id"), F.lit(_LONG_MIN).cast("long").alias("seq"), F.lit(None).cast("int").alias("part"),
+            F.lit(None).cast("timestamp").alias("ts"),
             *[F.lit(None).cast(member_rows.schema[c].dataType).alias(c) for c in extra],
             F.lit(folds.KIND_SEED).alias("kind"), F.col("animal_id"), null_long.alias("cap"),
             F.col("fill"), null_long.alias("food_id"), null_long.alias("calories"))
@@ -88,8 +93,8 @@ def allocate(
     A parcel is accepted when the key's fill plus its calories is at most the
     key's latest cap; the fill then grows.  Output columns: seq, food_id,
     zoo_id, calories, animal_id (-1 unless accepted), fill (the new fill if
-    accepted, else 0) and status (accepted, over_capacity or no_member).
-    Two more columns describe the offer under ``"first"``: ``offered_id``,
+    accepted, else 0) and status (accepted, over_capacity or no_member), with
+    the parcel's ``ts`` when the parcels carry one.  Two more columns describe the offer under ``"first"``: ``offered_id``,
     the member the parcel was offered to, and ``prior_rejections``, how many
     earlier parcels that member refused; both are null under ``"first_fit"``.
     """

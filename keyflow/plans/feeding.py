@@ -231,13 +231,9 @@ def utc_day(ts_col: str = "ts"):
 
 
 def daily_zoo_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    parcels = inputs.food_parcels(spark, data_dir)
-    d = feeding_decisions(spark, data_dir, parcels=parcels)
-    days = cl.distinct_arrivals(inputs.valid_parcels(parcels).select("seq", "zoo_id", "ts"),
-                                ["seq"], cluster=["zoo_id"])
-    j = d.join(days.select("seq", "zoo_id", utc_day().alias("day")), ["seq", "zoo_id"])
+    d = feeding_decisions(spark, data_dir).withColumn("day", utc_day())
     acc = F.col("status") == "accepted"
-    return j.groupBy("zoo_id", "day").agg(
+    return d.groupBy("zoo_id", "day").agg(
         F.count("*").alias("parcels"),
         F.count(F.when(acc, 1)).alias("accepted"),
         F.coalesce(F.sum(F.when(acc, F.col("calories"))), F.lit(0)).alias("accepted_calories"),
