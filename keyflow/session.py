@@ -16,11 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: adaptive execution so hot zoos are split
-# in joins and small shuffles are coalesced, and the RocksDB state store, which
-# keeps large keyed state on disk for the streaming jobs.
+# in joins (even when the split costs a shuffle after the join) and small
+# shuffles are coalesced, and the RocksDB state store, which keeps large keyed
+# state on disk for the streaming jobs.
 SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

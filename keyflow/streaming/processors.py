@@ -129,12 +129,17 @@ class DeltasToSets(StatefulProcessor):
         pass
 
 
+KIND_INVALID = 2
+
+
 class FeedZoo(StatefulProcessor):
     """Per zoo: the feeding fold over member changes and parcels of each batch.
 
     State: per (zoo, animal) key its cap (null for a key known only from the
     seed) and fill.  The decision logic is the batch fold's, so both forms
-    decide alike.  ``strategy`` is ``first`` or ``first_fit``.
+    decide alike.  ``strategy`` is ``first`` or ``first_fit``.  Invalid
+    parcels (kind 2) pass through with their quarantine reason as status, so
+    one evaluation yields decisions and quarantine alike.
     """
 
     def __init__(self, strategy: str = "first") -> None:
@@ -148,7 +153,7 @@ class FeedZoo(StatefulProcessor):
             self.keys.updateValue((int(r.animal_id),), (None, int(r.fill)))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        zoo_id = int(key[0])
+        zoo_id = _int(key[0])
         zoo = folds._Zoo()
         stored = {}
         for k, v in self.keys.iterator():
@@ -160,6 +165,10 @@ class FeedZoo(StatefulProcessor):
                 zoo.fills[animal] = fill
         out = []
         for r in _rows(rows, ["seq", "kind"]).itertuples(index=False):
+            if r.kind == KIND_INVALID:
+                reason = "null_zoo_id" if pd.isna(r.zoo_id) else "null_calories"
+                out.append((int(r.seq), r.ts, int(r.food_id), _int(r.zoo_id), _int(r.calories), -1, 0, reason))
+                continue
             if r.kind == folds.KIND_MEMBER:
                 zoo.set_cap(int(r.animal_id), int(r.max_calories))
                 continue
