@@ -136,8 +136,9 @@ class FeedZoo(StatefulProcessor):
     """Per zoo: the feeding fold over member changes and parcels of each batch.
 
     State: per (zoo, animal) key its cap (null for a key known only from the
-    seed) and fill.  The decision logic is the batch fold's, so both forms
-    decide alike.  ``strategy`` is ``first`` or ``first_fit``.  Invalid
+    seed) and fill.  The grouping key is (zoo missing, zoo id).  The decision
+    logic is the batch fold's, so both forms decide alike.  ``strategy`` is
+    ``first`` or ``first_fit``.  Invalid
     parcels (kind 2) pass through with their quarantine reason as status, so
     one evaluation yields decisions and quarantine alike.
     """
@@ -153,7 +154,7 @@ class FeedZoo(StatefulProcessor):
             self.keys.updateValue((int(r.animal_id),), (None, int(r.fill)))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        zoo_id = _int(key[0])
+        zoo_id = None if key[0] else int(key[1])
         zoo = folds._Zoo()
         stored = {}
         for k, v in self.keys.iterator():
@@ -196,7 +197,8 @@ class UserTransform(StatefulProcessor):
     """Run ``fn(state, row) -> (state, outputs)`` per record in key and arrival order.
 
     The state is any picklable value, stored per key; ``None`` means no
-    state.  Outputs are dicts with the fields of the output schema.
+    state.  Outputs are dicts with the fields of the output schema.  Key
+    columns must not be null: give a missing key its own non-null value.
     """
 
     def __init__(self, fn: Callable[[Any, dict], tuple[Any, list[dict]]], order: list[str],
