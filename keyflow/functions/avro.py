@@ -172,6 +172,17 @@ def record_hex_sql(avro_record: dict, values: Sequence[str]) -> str:
     return f"concat({', '.join(parts)})"
 
 
+def encode_records(df: DataFrame, key_schema_id: int, key_record: dict, key_values: Sequence[str],
+                   value_schema_id: int, value_record: dict, value_values: Sequence[str]) -> DataFrame:
+    """Add framed ``key`` and ``value`` columns for the rows of ``df``.
+
+    The records' fields take the SQL expressions ``key_values`` and
+    ``value_values`` in schema order.
+    """
+    df = with_record(df, "key", key_schema_id, key_record, key_values)
+    return with_record(df, "value", value_schema_id, value_record, value_values)
+
+
 def encode_record(schema_id: int, avro_record: dict, values: Sequence[str]) -> Column:
     """Frame of a record whose fields, in schema order, take the SQL expressions ``values``."""
     return F.expr(frame_sql(schema_id, record_hex_sql(avro_record, values)))

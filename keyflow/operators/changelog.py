@@ -163,3 +163,48 @@ def merge_latest(table: DataFrame, batch: DataFrame, keys: Sequence[str], order:
 def value_struct(fields: Sequence[str] = VALUE_FIELDS, names: Sequence[str] | None = None) -> Column:
     names = names or fields
     return F.struct(*[F.col(f).alias(n) for f, n in zip(fields, names)])
+
+
+def read_table(changes: DataFrame, keys: Sequence[str], order: str, fields: Sequence[str],
+               deleted: str = "deleted") -> DataFrame:
+    """A changelog read as a table: last write by ``order`` wins and a tombstone deletes."""
+    return latest_by_key(changes, keys, order, fields, deleted=deleted)
+
+
+def to_table(upserts: DataFrame, keys: Sequence[str], order: str, fields: Sequence[str]) -> DataFrame:
+    """Upsert a re-keyed stream into a table: latest fields per key; keys are never removed."""
+    return latest_by_key(upserts, keys, order, fields)
+
+
+def drop_unchanged(valid: DataFrame, order: str = "seq", key: str = "animal_id",
+                   fields: Sequence[str] = ("zoo_id", "max_calories")) -> DataFrame:
+    """Drop changes equal to the key's current value and tombstones of absent keys."""
+    return kept_changes(valid, order, key, fields)
+
+
+def to_changelog(kept: DataFrame, order: str = "seq", key: str = "animal_id", group: str = "zoo_id",
+                 fields: Sequence[str] = ("zoo_id", "max_calories")) -> DataFrame:
+    """A table's updates as change rows (order, step, op, key, value), retraction first."""
+    return regroup_changes(kept, order, key, group, fields)
+
+
+def aggregate_table(deltas: DataFrame, group: str, kind: str, value: str | None = None,
+                    member: Column | None = None) -> DataFrame:
+    """Current value per group of a retracting aggregate over signed deltas.
+
+    ``deltas`` carry ``op`` (+1 for an addition, -1 for a retraction).
+    ``kind="count"`` gives the live count and ``kind="sum"`` the live sum of
+    ``value``: both are sums of signed contributions, combined map-side before
+    the shuffle.  ``kind="set"`` gives the live members: ``member`` values whose
+    ops sum to a positive count, sorted; a group whose members were all
+    retracted keeps an empty array.
+    """
+    if kind == "count":
+        return deltas.groupBy(group).agg(F.sum("op").cast("long").alias("count"))
+    if kind == "sum":
+        return deltas.groupBy(group).agg(F.sum(F.col("op") * F.col(value)).alias("sum"))
+    if kind == "set":
+        counted = deltas.groupBy(group, member.alias("_member")).agg(F.sum("op").alias("_n"))
+        live = F.when(F.col("_n") > 0, F.col("_member"))
+        return counted.groupBy(group).agg(F.array_sort(F.collect_list(live)).alias("members"))
+    raise ValueError("kind must be count, sum or set")
