@@ -231,3 +231,40 @@ def membership_output_records(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "zoo-animals")
     write_records(out, path)
     return spark.read.parquet(path)
+
+
+FILL_KEY_JSON = "zooId bigint, animalId bigint"
+
+
+def _keyed_fill_records(decoded: DataFrame, topic: str) -> DataFrame:
+    """Records of a topic keyed by (zoo, animal) with a fill value; a null value is a tombstone."""
+    r = decoded.filter((F.col("topic") == topic) & (F.col("key_status") == "ok")
+                       & F.col("value_status").isin("ok", "null"))
+    k = F.from_json(F.col("key_json"), FILL_KEY_JSON)
+    return r.select(
+        k["zooId"].alias("zoo_id"), k["animalId"].alias("animal_id"),
+        F.get_json_object("value_json", "$.fill").cast("long").alias("fill"),
+        (F.col("value_status") == "null").alias("deleted"),
+        F.struct("ts", "partition", "offset").alias("ord"))
+
+
+def _last_fill(records: DataFrame) -> DataFrame:
+    latest = cl.latest_by_key(records, ["zoo_id", "animal_id"], "ord", ["fill"], deleted="deleted")
+    return latest.select("zoo_id", "animal_id", "fill",
+                         F.col("last_ord.partition").alias("partition"), F.col("last_ord.offset").alias("offset"))
+
+
+def fill_state_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill state restored by replaying the fill store's changelog topic.
+
+    Each decodable record of ``fill-store-changelog`` upserts the fill of its
+    (zoo, animal) key, and a tombstone removes the key; the last record by
+    (ts, partition, offset) wins.  This is how a restarted feeder rebuilds its
+    store, and what a published seed state turns into.
+    """
+    return _last_fill(_keyed_fill_records(decoded_wire(spark, data_dir), "fill-store-changelog"))
+
+
+def status_topic_final_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last fill per (zoo, animal) on the animal-status topic, to check a run's status output."""
+    return _last_fill(_keyed_fill_records(decoded_wire(spark, data_dir), "animal-status"))

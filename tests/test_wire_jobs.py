@@ -66,3 +66,42 @@ def test_feed_from_wire_accepts_within_caps(spark, sf001):
 def test_decisions_encode_one_record_each(spark, sf001):
     n = feeding.feed_parcels(spark, sf001).count()
     assert wire.processed_food_records(spark, sf001).count() == n
+
+
+def _python_last_fill(data_dir, topic):
+    """Brute force: decode with the Python codec and keep the last record per key."""
+    import pandas as pd
+
+    from keyflow.functions import avro
+    records = pd.read_parquet(f"{data_dir}/wire_records.parquet").drop_duplicates(["topic", "partition", "offset"])
+    schemas = {r.schema_id: r.schema for r in pd.read_parquet(f"{data_dir}/avro_schemas.parquet").itertuples()}
+    rows = []
+    for r in records[records.topic == topic].itertuples():
+        try:
+            key_id = int.from_bytes(r.key[1:5], "big")
+            key = avro.decode_body(bytes(r.key)[5:], schemas[key_id]) if r.key[0] == 0 else None
+            value = None if r.value is None else avro.decode_body(bytes(r.value)[5:], schemas[int.from_bytes(r.value[1:5], "big")])
+            if r.value is not None and r.value[0] != 0:
+                continue
+        except (KeyError, avro.AvroError, TypeError, IndexError):
+            continue
+        if key is None:
+            continue
+        rows.append(((r.ts, r.partition, r.offset), key["zooId"], key["animalId"], value))
+    last = {}
+    for order, zoo, animal, value in sorted(rows, key=lambda x: x[0]):
+        last[(zoo, animal)] = (value, order)
+    return {k: (v["fill"], o[1], o[2]) for k, (v, o) in last.items() if v is not None}
+
+
+def test_fill_state_from_changelog(spark, odd_dir):
+    got = {(r.zoo_id, r.animal_id): (r.fill, r.partition, r.offset)
+           for r in wire.fill_state_from_changelog(spark, odd_dir).collect()}
+    assert got == _python_last_fill(odd_dir, "fill-store-changelog")
+
+
+def test_status_topic_final_fill(spark, sf001):
+    got = {(r.zoo_id, r.animal_id): (r.fill, r.partition, r.offset)
+           for r in wire.status_topic_final_fill(spark, sf001).collect()}
+    assert got == _python_last_fill(sf001, "animal-status")
+    assert got
