@@ -11,6 +11,8 @@ from __future__ import annotations
 import importlib
 import sys
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -37,20 +39,47 @@ _MODULES_BY_VALUE = (
 )
 
 
+_SHIPPED: set[str] = set()
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings of this package and make its Python code shippable.
+    """Apply the SQL settings of this package and make its Python code reach the workers.
 
-    Python workers on a cluster may not have this package installed, so the
-    modules whose functions run inside tasks are pickled by value.
+    Python workers on a cluster may not have this package installed: the
+    modules whose functions run inside tasks are pickled by value, and the
+    package itself is zipped once into the shared folder and added to the
+    context, so anything those functions import resolves on every executor.
     """
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
     for name in _MODULES_BY_VALUE:
         module = sys.modules.get(name) or importlib.import_module(name)
         cloudpickle.register_pickle_by_value(module)
+    _ship_package(spark)
     return spark
 
 
+def _ship_package(spark: SparkSession) -> None:
+    context_id = spark.sparkContext.applicationId
+    if context_id in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    try:
+        target = shared_dir(spark)
+    except RuntimeError:
+        return
+    if "://" in target and not target.startswith("file:"):
+        return
+    folder = Path(target.removeprefix("file:")) / f"keyflow-code-{uuid.uuid4().hex[:12]}"
+    folder.mkdir(parents=True, exist_ok=True)
+    archive = folder / "keyflow.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*.py")):
+            zf.write(path, path.relative_to(package.parent).as_posix())
+    spark.sparkContext.addPyFile(str(archive))
+    _SHIPPED.add(context_id)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """A local session for trying the jobs on one machine."""
     builder = (
