@@ -41,12 +41,17 @@ def byte_length_sql(v: str) -> str:
 
 
 def _steps(id_sql: str, n_sql: str, out: str, p: str) -> list[tuple[str, str]]:
-    """(column, SQL) steps computing the partition; each step reads earlier columns only."""
+    """(column, SQL) steps computing the partition; each step reads earlier columns only.
+
+    The id is shifted left so its ``L`` bytes fill the top of a long; byte
+    ``j`` of its big-endian form is then one shift and mask, and bytes past
+    ``L`` are zero.
+    """
     steps = [(f"{p}v", f"CAST(({id_sql}) AS BIGINT)")]
     steps.append((f"{p}len", byte_length_sql(f"{p}v")))
+    steps.append((f"{p}x", f"shiftleft({p}v, 8 * (8 - {p}len))"))
     for j in range(8):
-        steps.append((f"{p}b{j}", f"(CASE WHEN {j} < {p}len THEN shiftright({p}v, 8 * ({p}len - 1 - {j})) & 255L "
-                                  f"ELSE 0L END)"))
+        steps.append((f"{p}b{j}", f"(shiftrightunsigned({p}x, {56 - 8 * j}) & 255L)"))
     for b in range(2):
         k = " | ".join(f"shiftleft({p}b{4 * b + i}, {8 * i})" for i in range(4))
         steps.append((f"{p}k{b}", _mul(_xorshift(_mul(k), R))))
@@ -58,8 +63,7 @@ def _steps(id_sql: str, n_sql: str, out: str, p: str) -> list[tuple[str, str]]:
     steps.append((f"{p}h", h))
 
     def tail_byte(i: int) -> str:
-        pos = f"({p}len - {p}len % 4 + {i})"
-        return "(CASE " + " ".join(f"WHEN {pos} = {j} THEN {p}b{j}" for j in range(8)) + " ELSE 0L END)"
+        return f"(CASE WHEN {p}len >= 4 THEN {p}b{4 + i} ELSE {p}b{i} END)"
 
     tail = f"({p}len % 4)"
     mixed = (f"({p}h ^ (CASE WHEN {tail} >= 3 THEN shiftleft({tail_byte(2)}, 16) ELSE 0L END)"

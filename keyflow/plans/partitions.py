@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.partitioner import with_partition
@@ -25,14 +25,26 @@ def partition_balance(spark: SparkSession, data_dir: str, n: int = 8) -> DataFra
     parcels = inputs.food_parcels(spark, data_dir).filter(F.col("zoo_id").isNotNull())
     once = parcels.select("zoo_id", "seq").dropDuplicates(["zoo_id", "seq"])
     per_zoo = once.groupBy("zoo_id").agg(F.count("*").alias("parcels"))
-    per_part = with_partition(per_zoo, "zoo_id", n).groupBy("partition").agg(
-        F.sum("parcels").alias("parcels"), F.count("*").alias("zoos"))
-    parts = spark.range(n).select(F.col("id").cast("int").alias("partition"))
-    j = parts.join(per_part, "partition", "left").na.fill(0, ["parcels", "zoos"])
-    total = j.agg(F.sum("parcels").alias("total"))
-    return j.crossJoin(total).select(
+    routed = with_partition(per_zoo, "zoo_id", n).select("partition", "parcels", F.lit(1).alias("zoos"))
+    j = _every_partition(spark, n, routed, ["parcels", "zoos"])
+    # One row per partition: the total is a window over those n rows.
+    total = F.sum("parcels").over(Window.partitionBy())
+    return j.select(
         "partition", F.col("parcels").cast("long").alias("parcels"), F.col("zoos").cast("long").alias("zoos"),
-        (F.col("parcels") / F.col("total")).cast("double").alias("share"))
+        (F.col("parcels") / total).cast("double").alias("share"))
+
+
+def _every_partition(spark: SparkSession, n: int, rows: DataFrame, counts: list[str]) -> DataFrame:
+    """Sum ``counts`` per partition, with a zero row for every partition in ``[0, n)``.
+
+    A union with zero rows rather than an outer join keeps Spark from inferring
+    a not-null filter on the partition number and pushing the whole hash
+    expression down into the scan.
+    """
+    zeros = spark.range(n).select(F.col("id").cast("int").alias("partition"),
+                                  *[F.lit(0).cast("long").alias(c) for c in counts])
+    both = zeros.unionByName(rows.select("partition", *[F.col(c).cast("long") for c in counts]))
+    return both.groupBy("partition").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 def co_partition(parcels: DataFrame, changes: DataFrame, n: int, out: str) -> dict[str, str]:
@@ -55,8 +67,8 @@ def co_partition_by_zoo(spark: SparkSession, data_dir: str, n: int = 8) -> DataF
     parcels = cl.distinct_arrivals(read_records(spark, data_dir, "food_parcels"), ["seq"])
     changes = cl.distinct_arrivals(read_records(spark, data_dir, "animal_changes"), ["seq"])
     paths = co_partition(parcels, changes, n, output_dir(spark, "co-partition"))
-    p = spark.read.parquet(paths["parcels"]).groupBy("partition").agg(F.count("*").alias("parcel_rows"))
-    c = spark.read.parquet(paths["changes"]).groupBy("partition").agg(F.count("*").alias("change_rows"))
-    parts = spark.range(n).select(F.col("id").cast("int").alias("partition"))
-    j = parts.join(p, "partition", "left").join(c, "partition", "left").na.fill(0, ["parcel_rows", "change_rows"])
-    return j.select("partition", F.col("parcel_rows").cast("long"), F.col("change_rows").cast("long"))
+    p = spark.read.parquet(paths["parcels"]).select(
+        "partition", F.lit(1).alias("parcel_rows"), F.lit(0).alias("change_rows"))
+    c = spark.read.parquet(paths["changes"]).select(
+        "partition", F.lit(0).alias("parcel_rows"), F.lit(1).alias("change_rows"))
+    return _every_partition(spark, n, p.unionByName(c), ["parcel_rows", "change_rows"])

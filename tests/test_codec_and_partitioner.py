@@ -130,3 +130,18 @@ def test_record_sizes(spark, count, expected):
     size = spark.range(1).select((F.octet_length(key) + F.octet_length(value)).alias("n")).first().n
     assert size == expected
     assert (size > 1048576) == (count == 10000)
+
+
+def test_partition_balance_and_layout_match_byte_level_hash(spark, sf001):
+    import pandas as pd
+
+    from keyflow.plans import partitions
+    parcels = pd.read_parquet(f"{sf001}/food_parcels.parquet").drop_duplicates("seq").dropna(subset=["zoo_id"])
+    parcels["p"] = [partition_of(int(z), 8) for z in parcels.zoo_id]
+    expected = parcels.groupby("p").agg(parcels=("seq", "size"), zoos=("zoo_id", "nunique"))
+    got = {r.partition: (r.parcels, r.zoos) for r in partitions.partition_balance(spark, sf001).collect()}
+    assert got == {p: (expected.parcels.get(p, 0), expected.zoos.get(p, 0)) for p in range(8)}
+    changes = pd.read_parquet(f"{sf001}/animal_changes.parquet").drop_duplicates("seq")
+    routed = pd.Series([partition_of(int(v["zoo_id"]), 8) for v in changes.value if v is not None]).value_counts()
+    layout = {r.partition: (r.parcel_rows, r.change_rows) for r in partitions.co_partition_by_zoo(spark, sf001).collect()}
+    assert layout == {p: (expected.parcels.get(p, 0), routed.get(p, 0)) for p in range(8)}
