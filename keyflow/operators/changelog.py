@@ -15,9 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-VALUE_FIELDS = ("animal_id", "zoo_id", "max_calories")
-
-
 def flatten_changes(changes: DataFrame, order: str = "seq") -> DataFrame:
     """Flatten a keyed changelog with a struct ``value`` into flat columns.
 
@@ -160,11 +157,6 @@ def merge_latest(table: DataFrame, batch: DataFrame, keys: Sequence[str], order:
     return latest_by_key(current.unionByName(changes), keys, order, fields, deleted=deleted)
 
 
-def value_struct(fields: Sequence[str] = VALUE_FIELDS, names: Sequence[str] | None = None) -> Column:
-    names = names or fields
-    return F.struct(*[F.col(f).alias(n) for f, n in zip(fields, names)])
-
-
 def read_table(changes: DataFrame, keys: Sequence[str], order: str, fields: Sequence[str],
                deleted: str = "deleted") -> DataFrame:
     """A changelog read as a table: last write by ``order`` wins and a tombstone deletes."""

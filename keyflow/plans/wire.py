@@ -15,7 +15,6 @@ from keyflow.functions import avro
 from keyflow.functions.partitioner import with_partition
 from keyflow.operators import changelog as cl
 from keyflow.operators.allocation import allocate
-from keyflow.plans import inputs
 from keyflow.plans.feeding import feeding_decisions, seed_from_status_log, statuses_of
 from keyflow.plans.membership import Names, encoded_history, history_from_valid, valid_animal_changes
 from keyflow.session import configure, output_dir

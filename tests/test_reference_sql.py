@@ -2,7 +2,7 @@
 
 import pytest
 
-from keyflow.plans import feeding, membership, monitoring, partitions, tables, wire
+from keyflow.plans import feeding, membership, monitoring, tables, wire
 from keyflow.plans.sql import reference_sql
 
 from compare import duckdb_rows, same_rows, spark_rows
