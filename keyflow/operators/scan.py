@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 _AGGS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 
 
+def default_blocks(df: DataFrame) -> int:
+    """Four blocks per shuffle partition, at most ``MAX_BLOCKS``."""
+    return min(MAX_BLOCKS, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def order_bounds(df: DataFrame, column: str, blocks: int) -> list:
     """Block boundaries of ``column``: approximate quantiles, ``blocks - 1`` at most."""
     if blocks <= 1:
@@ -26,12 +31,34 @@ def order_bounds(df: DataFrame, column: str, blocks: int) -> list:
     return sorted(set(df.approxQuantile(column, probs, 0.001)))
 
 
+MAX_BLOCKS = 256
+
+
+def _literal(value) -> str:
+    if isinstance(value, bool) or not isinstance(value, (int, float)):
+        raise TypeError("block boundaries must be numbers")
+    return f"{value}L" if isinstance(value, int) else repr(float(value))
+
+
+def _search_sql(column: str, bounds: Sequence, lo: int, hi: int) -> str:
+    """Binary search over ``bounds[lo:hi]``: the count of boundaries at or below ``column``."""
+    if lo == hi:
+        return str(lo)
+    mid = (lo + hi) // 2
+    left = _search_sql(column, bounds, lo, mid)
+    right = _search_sql(column, bounds, mid + 1, hi)
+    return f"(CASE WHEN {column} < {_literal(bounds[mid])} THEN {left} ELSE {right} END)"
+
+
 def block_of(column: str, bounds: Sequence) -> Column:
-    """Index of the block holding ``column``: how many boundaries are at or below it."""
+    """Index of the block holding ``column``: how many boundaries are at or below it.
+
+    A nested CASE does a binary search over the sorted boundaries, so a row
+    costs about log2(blocks) comparisons inside generated code.
+    """
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= F.col(column)))
+    return F.expr(_search_sql(f"`{column}`", list(bounds), 0, len(bounds)))
 
 
 def _combine(kind: str, within: Column, before: Column) -> Column:
@@ -62,7 +89,7 @@ def running_aggregate(
     agg = _AGGS[kind]
     if bounds is None:
         if blocks is None:
-            blocks = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            blocks = default_blocks(df)
         bounds = order_bounds(df, block_column, blocks)
     rows = df.withColumn("_block", block_of(block_column, bounds))
     end = Window.currentRow if include_current else -1

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from keyflow.functions import avro
 from keyflow.operators import changelog as cl
 from keyflow.operators.lookup import sets_at_points
-from keyflow.operators.scan import order_bounds, running_aggregate
+from keyflow.operators.scan import default_blocks, order_bounds, running_aggregate
 from keyflow.plans import inputs
 
 
@@ -131,7 +131,7 @@ def size_timeline(valid: DataFrame, n: Names = ZOO, bounds: list | None = None)
 
 
 def _blocks(df: DataFrame) -> int:
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return default_blocks(df)
 
 
 def seq_bounds(spark: SparkSession, data_dir: str) -> list:
