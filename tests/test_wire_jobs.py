@@ -105,3 +105,52 @@ def test_status_topic_final_fill(spark, sf001):
            for r in wire.status_topic_final_fill(spark, sf001).collect()}
     assert got == _python_last_fill(sf001, "animal-status")
     assert got
+
+
+def _python_statuses(data_dir):
+    """Brute force: classify and decode every part of every record in plain Python."""
+    import json
+
+    import pandas as pd
+
+    from keyflow.functions import avro
+    records = pd.read_parquet(f"{data_dir}/wire_records.parquet").drop_duplicates(["topic", "partition", "offset"])
+    schemas = {}
+    for r in pd.read_parquet(f"{data_dir}/avro_schemas.parquet").itertuples():
+        schemas.setdefault(r.schema_id, r.schema)
+
+    def part(raw):
+        if raw is None:
+            return "null", None, None
+        raw = bytes(raw)
+        if len(raw) < 5 or raw[0] != 0:
+            return "bad_magic", None, None
+        sid = int.from_bytes(raw[1:5], "big")
+        if sid not in schemas:
+            return "unknown_schema", sid, None
+        try:
+            value = avro.decode_body(raw[5:], schemas[sid])
+        except avro.AvroError:
+            return "bad_body", sid, None
+        return "ok", sid, json.dumps(value, sort_keys=True)
+
+    out = {}
+    for r in records.itertuples():
+        out[(r.topic, r.partition, r.offset)] = (part(r.key), part(r.value))
+    return out
+
+
+def test_decode_statuses_match_python(spark, odd_dir):
+    import json
+    expected = _python_statuses(odd_dir)
+    got = {}
+    for r in wire.decode_wire_records(spark, odd_dir).collect():
+        def norm(text):
+            return None if text is None else json.dumps(json.loads(text), sort_keys=True)
+        key_id = r.key_schema_id if r.key_status not in ("null", "bad_magic") else None
+        value_id = r.value_schema_id if r.value_status not in ("null", "bad_magic") else None
+        got[(r.topic, r.partition, r.offset)] = ((r.key_status, key_id, norm(r.key_json)),
+                                                 (r.value_status, value_id, norm(r.value_json)))
+    assert got == expected
+    statuses = {s for parts in expected.values() for s, _, _ in parts}
+    assert {"ok", "null", "bad_magic", "unknown_schema", "bad_body"} <= statuses
