@@ -154,3 +154,85 @@ def test_decode_statuses_match_python(spark, odd_dir):
     assert got == expected
     statuses = {s for parts in expected.values() for s, _, _ in parts}
     assert {"ok", "null", "bad_magic", "unknown_schema", "bad_body"} <= statuses
+
+
+def _decoded_topics(data_dir):
+    """Brute force: decoded animals and food records as Python tuples, in wire order keys."""
+    import pandas as pd
+
+    from keyflow.functions import avro
+    records = pd.read_parquet(f"{data_dir}/wire_records.parquet").drop_duplicates(["topic", "partition", "offset"])
+    schemas = {}
+    for r in pd.read_parquet(f"{data_dir}/avro_schemas.parquet").itertuples():
+        schemas.setdefault(r.schema_id, r.schema)
+
+    def decode(raw):
+        if raw is None:
+            return "null", None
+        raw = bytes(raw)
+        if len(raw) < 5 or raw[0] != 0 or int.from_bytes(raw[1:5], "big") not in schemas:
+            return "bad", None
+        try:
+            return "ok", avro.decode_body(raw[5:], schemas[int.from_bytes(raw[1:5], "big")])
+        except avro.AvroError:
+            return "bad", None
+
+    animals, food = [], []
+    for r in records.itertuples():
+        ks, key = decode(r.key)
+        vs, value = decode(r.value)
+        if r.topic == "animals" and ks == "ok" and vs in ("ok", "null"):
+            animals.append((r.ts, r.partition, r.offset, key["animalId"], value))
+        if r.topic == "food" and vs == "ok":
+            food.append((r.ts, r.partition, r.offset, value))
+    return animals, food
+
+
+def test_membership_from_wire_matches_sequential_rules(spark, sf001):
+    animals, _ = _decoded_topics(sf001)
+    current, zoos, expected = {}, {}, []
+    for ts, p, o, animal, value in sorted(animals, key=lambda x: (x[0], x[1], x[2])):
+        if value is not None and value["animalId"] != animal:
+            continue
+        new = None if value is None else (value["animalId"], value["zooId"], value["maxCalories"])
+        cur = current.get(animal)
+        if new == cur:
+            continue
+        if cur is not None:
+            zoos[cur[1]].discard(cur)
+            expected.append((p, o, 0, cur[1], sorted(zoos[cur[1]])))
+        if new is not None:
+            zoos.setdefault(new[1], set()).add(new)
+            expected.append((p, o, 1, new[1], sorted(zoos[new[1]])))
+        current[animal] = new
+    got = [(r.partition, r.offset, r.step, r.zoo_id, [tuple(m) for m in r.members])
+           for r in wire.membership_from_wire(spark, sf001).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_feed_from_wire_matches_sequential_rules(spark, sf001):
+    import bisect
+    animals, food = _decoded_topics(sf001)
+    events = [((ts, 0, p, o), ("m", v)) for ts, p, o, _, v in animals if v is not None]
+    events += [((ts, 1, p, o), ("p", v)) for ts, p, o, v in food]
+    caps, fills, ids, expected = {}, {}, {}, {}
+    for (ts, kind, p, o), (what, v) in sorted(events, key=lambda e: e[0]):
+        if what == "m":
+            key = (v["zooId"], v["animalId"])
+            if key not in caps:
+                bisect.insort(ids.setdefault(v["zooId"], []), v["animalId"])
+            caps[key] = v["maxCalories"]
+            continue
+        members = ids.get(v["zooId"], [])
+        if not members:
+            expected[(p, o)] = (-1, 0, "no_member")
+            continue
+        key = (v["zooId"], members[0])
+        total = fills.get(key, 0) + v["calories"]
+        if total <= caps[key]:
+            fills[key] = total
+            expected[(p, o)] = (members[0], total, "accepted")
+        else:
+            expected[(p, o)] = (-1, 0, "over_capacity")
+    got = {(r.partition, r.offset): (r.animal_id, r.fill, r.status) for r in wire.feed_from_wire(spark, sf001).collect()}
+    assert got == expected
