@@ -67,3 +67,23 @@ def test_encode_records_frames_key_and_value(spark):
     r = df.first()
     assert bytes(r.key).hex() == "000000000706"
     assert bytes(r.value).hex() == "00000000088001"
+
+
+def test_merges_are_idempotent(spark, sf001):
+    from keyflow.plans import feeding, inputs, tables
+    seed = feeding.seed_from_status_log(spark, sf001)
+    updates = feeding.animal_status_updates(spark, sf001)
+    once = feeding.merge_fill_updates(seed, updates)
+    twice = feeding.merge_fill_updates(once, updates)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+    flat = inputs.animal_changes(spark, sf001)
+    cutoff = 177361920000000000
+    table = tables.current_animals_of(flat.filter(F.col("seq") < cutoff))
+    batch = flat.filter((F.col("seq") >= cutoff) & ~F.col("id_mismatch"))
+    fields = ["zoo_id", "max_calories"]
+    merged = cl.merge_latest(table, batch, ["animal_id"], "seq", fields)
+    again = cl.merge_latest(merged, batch, ["animal_id"], "seq", fields)
+    whole = tables.current_animals_of(flat)
+    assert merged.exceptAll(again).count() == 0 and again.exceptAll(merged).count() == 0
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
