@@ -145,3 +145,20 @@ def test_partition_balance_and_layout_match_byte_level_hash(spark, sf001):
     routed = pd.Series([partition_of(int(v["zoo_id"]), 8) for v in changes.value if v is not None]).value_counts()
     layout = {r.partition: (r.parcel_rows, r.change_rows) for r in partitions.co_partition_by_zoo(spark, sf001).collect()}
     assert layout == {p: (expected.parcels.get(p, 0), routed.get(p, 0)) for p in range(8)}
+
+
+def test_published_seed_records_decode_and_route(spark, sf001):
+    import pandas as pd
+
+    from keyflow.plans import wire
+    schemas = {r.schema_id: r.schema for r in pd.read_parquet(f"{sf001}/avro_schemas.parquet").itertuples()}
+    status = pd.read_parquet(f"{sf001}/status_log.parquet").drop_duplicates("seq").sort_values("seq")
+    seed = {(r.zoo_id, r.animal_id): r.fill for r in status.itertuples()}
+    rows = wire.publish_seed_state(spark, sf001).collect()
+    assert len(rows) == len(seed)
+    for r in rows:
+        key, value = bytes(r.key), bytes(r.value)
+        assert key[:5] == bytes.fromhex("000000000b") and value[:5] == bytes.fromhex("0000000008")
+        assert avro.decode_body(key[5:], schemas[11]) == {"zooId": r.zoo_id, "animalId": r.animal_id}
+        assert avro.decode_body(value[5:], schemas[8]) == {"fill": seed[(r.zoo_id, r.animal_id)]}
+        assert r.partition == partition_of(r.zoo_id, 8)

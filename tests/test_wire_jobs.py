@@ -236,3 +236,15 @@ def test_feed_from_wire_matches_sequential_rules(spark, sf001):
             expected[(p, o)] = (-1, 0, "over_capacity")
     got = {(r.partition, r.offset): (r.animal_id, r.fill, r.status) for r in wire.feed_from_wire(spark, sf001).collect()}
     assert got == expected
+
+
+def test_food_records_of_both_schema_versions(spark, sf001):
+    _, food = _decoded_topics(sf001)
+    got = {(r.partition, r.offset): r for r in wire.decode_food_records(spark, sf001).collect()}
+    assert len(got) == len(food)
+    assert {r.value_schema_id for r in got.values()} == {4, 12}
+    for ts, p, o, value in food:
+        r = got[(p, o)]
+        assert (r.food_id, r.zoo_id, r.calories, r.note) == (
+            value["foodId"], value["zooId"], value["calories"], value.get("note"))
+    assert any(r.note for r in got.values())
