@@ -39,20 +39,36 @@ DECISION_SCHEMA = pa.schema([
 ])
 
 
+def encoded_id(animal: int) -> bytes:
+    """Bytes of an id as a zigzag varint: the order of encoded keys in a byte-ordered store."""
+    u = ((animal << 1) ^ (animal >> 63)) & ((1 << 64) - 1)
+    out = bytearray()
+    while u >= 0x80:
+        out.append((u & 0x7F) | 0x80)
+        u >>= 7
+    out.append(u)
+    return bytes(out)
+
+
 class _Zoo:
-    """State of one zoo: member caps and fills, and its members in id order."""
+    """State of one zoo: member caps and fills, and its members in member order.
+
+    Member order is by id, or with ``encoded=True`` by the ids' encoded bytes
+    (so 128, encoded ``80 02``, comes before 65, encoded ``82 01``).
+    """
 
-    __slots__ = ("caps", "fills", "ids", "rejections")
+    __slots__ = ("caps", "fills", "ids", "rejections", "key")
 
-    def __init__(self) -> None:
+    def __init__(self, encoded: bool = False) -> None:
         self.caps: dict[int, int] = {}
         self.fills: dict[int, int] = {}
         self.ids: list[int] = []
         self.rejections: dict[int, int] = {}
+        self.key = encoded_id if encoded else None
 
     def set_cap(self, animal: int, cap: int) -> None:
         if animal not in self.caps:
-            bisect.insort(self.ids, animal)
+            bisect.insort(self.ids, animal, key=self.key)
         self.caps[animal] = cap
 
     def first(self, amount: int) -> tuple[int, int] | None:
@@ -72,7 +88,8 @@ class _Zoo:
         return None
 
 
-def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first") -> Iterator[pa.RecordBatch]:
+def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first",
+                     encoded: bool = False) -> Iterator[pa.RecordBatch]:
     """Decide each parcel of a partition sorted by zoo_id, then arrival order.
 
     Input columns: zoo_id, seq, part, ts, kind, animal_id, cap, fill,
@@ -85,7 +102,7 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
     """
     first_fit = strategy == "first_fit"
     zoo = None
-    state = _Zoo()
+    state = _Zoo(encoded)
     last = None
     for batch in batches:
         cols = batch.select(["zoo_id", "seq", "kind", "part", "animal_id", "cap", "fill", "food_id",
@@ -101,7 +118,7 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first")
         for i in range(len(seqs)):
             z, s, k = zoos[i], seqs[i], kinds[i]
             if z != zoo:
-                zoo, state, last = z, _Zoo(), None
+                zoo, state, last = z, _Zoo(encoded), None
             if k != KIND_SEED:
                 ident = (s, parts[i], k)
                 if ident == last:
@@ -158,6 +175,14 @@ def allocate_first_fit(batches):
     return allocate_batches(batches, "first_fit")
 
 
+def allocate_first_encoded(batches):
+    return allocate_batches(batches, "first", encoded=True)
+
+
+def allocate_first_fit_encoded(batches):
+    return allocate_batches(batches, "first_fit", encoded=True)
+
+
 def capped_sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Capped running sum over a partition sorted by (key, order).
 

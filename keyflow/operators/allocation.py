@@ -75,6 +75,7 @@ def allocate(
     seed: DataFrame | None = None,
     strategy: str = "first",
     order: Sequence[str] = ("seq", "kind"),
+    member_order: str = "id",
 ) -> DataFrame:
     """One decision per parcel.
 
@@ -88,8 +89,10 @@ def allocate(
     before parcels) may sit anywhere; an optional ``part`` column identifies
     a record together with ``seq`` and passes through to the decisions.
 
-    With ``strategy="first"`` a parcel is offered to the zoo's lowest-id key
-    only; with ``"first_fit"`` to each key in id order until one has room.
+    With ``strategy="first"`` a parcel is offered to the zoo's first key
+    only; with ``"first_fit"`` to each key in order until one has room.  Keys
+    are ordered by id, or with ``member_order="encoded"`` by the bytes of the
+    id's zigzag varint, the order a byte-ordered key store iterates in.
     A parcel is accepted when the key's fill plus its calories is at most the
     key's latest cap; the fill then grows.  Output columns: seq, food_id,
     zoo_id, calories, animal_id (-1 unless accepted), fill (the new fill if
@@ -100,7 +103,12 @@ def allocate(
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
-    kernel = folds.allocate_first if strategy == "first" else folds.allocate_first_fit
+    if member_order not in ("id", "encoded"):
+        raise ValueError("member_order must be id or encoded")
+    kernels = {("first", "id"): folds.allocate_first, ("first_fit", "id"): folds.allocate_first_fit,
+               ("first", "encoded"): folds.allocate_first_encoded,
+               ("first_fit", "encoded"): folds.allocate_first_fit_encoded}
+    kernel = kernels[(strategy, member_order)]
     rows = _fold_input(members, parcels, seed, order)
     seeds_first = F.col("kind") != F.lit(folds.KIND_SEED)
     ordered = (rows.repartition(F.col("zoo_id"))

@@ -80,3 +80,19 @@ def test_capped_running_sum_is_not_a_prefix_sum(spark):
     got = [(r.k, r.o, r.accepted, r.fill)
            for r in capped_running_sum(df, ["k"], ["o"], "a", 5).orderBy("k", "o").collect()]
     assert got == [(1, 1, True, 3), (1, 2, False, 3), (1, 3, True, 5), (2, 1, False, 0)]
+
+
+def test_encoded_member_order(spark):
+    members = spark.createDataFrame([(1, 10, 65, 5), (2, 10, 128, 5)], MEMBERS)
+    parcels = spark.createDataFrame([(3, 100, 10, 1)], PARCELS)
+    by_id = [(r.animal_id, r.fill) for r in allocate(members, parcels).collect()]
+    encoded = [(r.animal_id, r.fill) for r in allocate(members, parcels, member_order="encoded").collect()]
+    assert by_id == [(65, 1)]
+    assert encoded == [(128, 1)]
+
+
+def test_encoded_order_matches_encoded_bytes():
+    from keyflow.functions.folds import encoded_id
+    assert encoded_id(65).hex() == "8201" and encoded_id(128).hex() == "8002"
+    ids = [0, 1, 63, 64, 65, 127, 128, 300, 8191, 8192, -1, -64, -65]
+    assert sorted(ids, key=encoded_id)[:2] == [0, -1]
