@@ -95,12 +95,14 @@ def kept_changes(valid: DataFrame, order: str = "seq", key: str = "animal_id",
 
 
 def regroup_changes(kept: DataFrame, order: str = "seq", key: str = "animal_id",
-                    group: str = "zoo_id", fields: Sequence[str] = ("zoo_id", "max_calories")) -> DataFrame:
+                    group: str = "zoo_id", fields: Sequence[str] = ("zoo_id", "max_calories"),
+                    carry: Sequence[str] = ()) -> DataFrame:
     """Re-key kept changes by a value field as retractions and additions.
 
     Each kept change whose key had a current value emits ``step`` 0 with
     ``op`` -1 carrying the old value; each non-tombstone emits ``step`` 1 with
-    ``op`` +1 carrying the new value.  Output: order, step, op, key and fields.
+    ``op`` +1 carrying the new value.  Output: order, step, op, key, fields
+    and the ``carry`` columns of the change (such as its event time).
     """
     old = F.struct(F.lit(0).alias("step"), F.lit(-1).alias("op"),
                    *[F.col(f"prev_{f}").alias(f) for f in fields])
@@ -109,11 +111,11 @@ def regroup_changes(kept: DataFrame, order: str = "seq", key: str = "animal_id",
     sides = F.filter(
         F.array(F.when(~F.col("prev_deleted"), old), F.when(~F.col("deleted"), new)),
         lambda s: s.isNotNull())
-    exploded = kept.select(F.col(order), F.col(key), F.explode(sides).alias("d"))
+    exploded = kept.select(F.col(order), F.col(key), *carry, F.explode(sides).alias("d"))
     return exploded.select(
         F.col(order), F.col("d.step").alias("step"), F.col("d.op").alias("op"),
         F.col(f"d.{group}").alias(group), F.col(key),
-        *[F.col(f"d.{f}").alias(f) for f in fields if f != group])
+        *[F.col(f"d.{f}").alias(f) for f in fields if f != group], *carry)
 
 
 def version_intervals(kept: DataFrame, order: str = "seq", key: str = "animal_id") -> DataFrame:

@@ -55,9 +55,9 @@ def kept_with_current(valid: DataFrame, n: Names = ZOO) -> DataFrame:
     return cl.kept_changes(valid, n.order, n.key, n.fields)
 
 
-def deltas(kept: DataFrame, n: Names = ZOO) -> DataFrame:
+def deltas(kept: DataFrame, n: Names = ZOO, carry: tuple[str, ...] = ()) -> DataFrame:
     """Retractions (step 0, op -1) and additions (step 1, op +1) keyed by zoo."""
-    return cl.regroup_changes(kept, n.order, n.key, n.group, n.fields)
+    return cl.regroup_changes(kept, n.order, n.key, n.group, n.fields, carry)
 
 
 def live_versions(kept: DataFrame, n: Names = ZOO) -> DataFrame:
@@ -157,15 +157,15 @@ def emptied_zoos(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGE_LIMIT = 1048576
 
 
-def oversize_membership_records(spark: SparkSession, data_dir: str,
-                                limit: int = MESSAGE_LIMIT) -> DataFrame:
-    """Largest set and encoded record per zoo, and the history rows over ``limit`` bytes.
+def sized_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and encoded bytes of every history row, without building member lists.
 
     A member-set record is a key frame with the zoo id and a value frame with
     the array of members; its size after each delta is the running sum of the
-    deltas' encoded member sizes, so no member list is built.
+    deltas' encoded member sizes.  Output: seq, step, zoo_id, ts (the change's
+    event time), n (members) and bytes (key plus value).
     """
-    d = deltas(kept_with_current(valid_animal_changes(spark, data_dir)))
+    d = deltas(kept_with_current(valid_animal_changes(spark, data_dir)), carry=("ts",))
     item = avro.number_len("animal_id") + avro.number_len("zoo_id") + avro.number_len("max_calories")
     d = d.withColumn("_item_bytes", F.col("op") * item)
     bounds = seq_bounds(spark, data_dir)
@@ -174,13 +174,31 @@ def oversize_membership_records(spark: SparkSession, data_dir: str,
     key_bytes = F.lit(avro.HEADER_BYTES) + avro.number_len("zoo_id")
     value_bytes = F.lit(avro.HEADER_BYTES) + F.when(
         F.col("n") == 0, F.lit(1)).otherwise(avro.number_len("n") + F.col("items_bytes") + 1)
-    sized = running.select("zoo_id", "n", (key_bytes + value_bytes).cast("long").alias("bytes"))
+    return running.select("seq", "step", "zoo_id", "ts", F.col("n").cast("long").alias("n"),
+                          (key_bytes + value_bytes).cast("long").alias("bytes"))
+
+
+def oversize_membership_records(spark: SparkSession, data_dir: str,
+                                limit: int = MESSAGE_LIMIT) -> DataFrame:
+    """Largest set and encoded record per zoo, and the history rows over ``limit`` bytes."""
+    sized = sized_history(spark, data_dir)
     return sized.groupBy("zoo_id").agg(
-        F.max("n").cast("long").alias("max_members"),
+        F.max("n").alias("max_members"),
         F.max("bytes").alias("max_bytes"),
         F.count(F.when(F.col("bytes") > limit, 1)).alias("rows_over_limit"))
 
 
+def membership_record_sizes_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zoo and UTC day of the changes' event time, the largest member set and record.
+
+    Shows which zoos approach the message size limit before they pass it.
+    """
+    sized = sized_history(spark, data_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    return sized.groupBy("zoo_id", day.alias("day")).agg(
+        F.count("*").alias("rows"), F.max("n").alias("max_members"), F.max("bytes").alias("max_bytes"))
+
+
 ZOO_ANIMALS_KEY = avro.record_type("ZooAnimalsKey", [("zooId", "int")])
 ANIMAL_VALUE = avro.record_type("AnimalValue", [("animalId", "int"), ("zooId", "int"), ("maxCalories", "int")])
 ZOO_ANIMALS_VALUE = avro.record_type("ZooAnimalsValue", [("animalValues", {"type": "array", "items": ANIMAL_VALUE})])

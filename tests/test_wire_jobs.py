@@ -248,3 +248,25 @@ def test_food_records_of_both_schema_versions(spark, sf001):
         assert (r.food_id, r.zoo_id, r.calories, r.note) == (
             value["foodId"], value["zooId"], value["calories"], value.get("note"))
     assert any(r.note for r in got.values())
+
+
+def test_record_sizes_over_time_match_encoded_history(spark, sf001):
+    import datetime as dt
+
+    from keyflow.plans import tables
+    history = membership.zoo_membership_history(spark, sf001)
+    framed = membership.membership_records(history).select(
+        "seq", "step", "zoo_id", (F.octet_length("key") + F.octet_length("value")).alias("bytes"))
+    kept = tables.drop_unchanged_changes(spark, sf001).select("seq")
+    changes = membership.valid_animal_changes(spark, sf001).select("seq", "ts").join(kept, "seq")
+    rows = framed.join(history.select("seq", "step", "zoo_id", F.size("members").alias("n")),
+                       ["seq", "step", "zoo_id"]).join(changes, "seq").collect()
+    expected = {}
+    for r in rows:
+        day = (r.ts.replace(tzinfo=dt.timezone.utc) if r.ts.tzinfo is None else r.ts).date()
+        k = (r.zoo_id, day)
+        c, n, b = expected.get(k, (0, 0, 0))
+        expected[k] = (c + 1, max(n, r.n), max(b, r.bytes))
+    got = {(r.zoo_id, r.day): (r.rows, r.max_members, r.max_bytes)
+           for r in membership.membership_record_sizes_over_time(spark, sf001).collect()}
+    assert got == expected
