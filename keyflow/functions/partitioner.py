@@ -1,4 +1,4 @@
-"""The zoo partitioner as a SQL expression.
+"""The zoo partitioner as staged SQL projections.
 
 A record's partition is ``(murmur2(bytes) & 0x7fffffff) mod n``, where
 ``bytes`` is the shortest big-endian two's-complement form of the id (127 is
@@ -7,8 +7,9 @@ brokers use for keyed records.  The hash is written once for any byte length
 ``L`` (1 to 8): a 4-byte block is mixed in when ``L`` covers it, then the
 ``L mod 4`` tail bytes.  Arithmetic is on longs masked to 32 bits after every
 multiply, so nothing overflows and the expression stays inside whole-stage
-code generation.  The expression is built as SQL text and handed to Spark in
-one call.  Spark's own ``hash`` is a different function and gives different
+code generation.  Each step (byte length, bytes, blocks, mixing) is its own
+column, built as SQL text, so every intermediate value is evaluated once per
+row.  Spark's own ``hash`` is a different function and gives different
 partitions.
 """
 

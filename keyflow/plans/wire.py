@@ -3,7 +3,7 @@
 Header checks (magic byte, schema id) and sizes are Column expressions; the
 schema text is attached by a join with the schema registry table, which is a
 fixed, small table and is broadcast; only bodies with a known schema reach the
-Python codec.  Output records are encoded by Column expressions.
+Python codec.  Output records are encoded by staged SQL expressions.
 """
 
 from __future__ import annotations
