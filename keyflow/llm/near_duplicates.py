@@ -8,8 +8,11 @@
    differ with a chance of about 0.2 ** 12 at a similarity of 0.8), and its
    rarest shared ones, which tell apart documents that have only a common
    passage.  Short lists give all their pairs.  In long lists every document
-   meets the leaders of its size: the same few documents lead all lists of a
-   group of copies, so a group costs a few rows per document, not all pairs.
+   meets the leaders of its size.  The leader is the document whose values are
+   the most common ones, the middle of a group of copies.  It leads all lists of
+   the group, so a group costs a few rows per document, not all pairs.  Two
+   documents closer to each other than to the middle share what the middle
+   lacks, and meet in the short lists of those rarer values.
 3. The sketch of the union estimates each candidate's similarity, and those
    clearly below the bound go.
 4. The rest is verified on full sets: first each document's best candidate,
@@ -64,11 +67,14 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     lists = values.groupBy("value").agg(F.count("*").alias("size")).filter("size > 1")
     shared = values.join(lists, "value")
     rarity = Window.partitionBy("doc").orderBy("size", "rank")
-    used = shared.withColumn("rarity", F.row_number().over(rarity)).filter(
+    used = shared.withColumns({
+        "rarity": F.row_number().over(rarity),
+        "common": F.sum("size").over(Window.partitionBy("doc")) / F.least("n", F.lit(KEPT)),
+    }).filter(
         (F.col("rank") < SMALLEST) | (F.col("rarity") <= RAREST))
     # Similar sets differ in size by less than one step of this scale.
     step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)))
-    used = written(used.select("value", "doc", "size", step.alias("step")), "postings")
+    used = written(used.select("value", "doc", "size", "common", step.alias("step")), "postings")
 
     members = used.filter(F.col("size") <= SHORT_LIST).groupBy("value").agg(
         F.sort_array(F.collect_set("doc")).alias("docs"))
@@ -76,7 +82,8 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     short = first.select("a", F.explode(F.slice("docs", F.col("i") + 2, F.lit(SHORT_LIST))).alias("b"))
 
     long = used.filter(F.col("size") > SHORT_LIST)
-    leaders = long.groupBy("value", "step").agg(F.min_by("doc", F.xxhash64("doc")).alias("leader"))
+    leaders = long.groupBy("value", "step").agg(
+        F.max_by("doc", F.struct("common", F.xxhash64("doc"))).alias("leader"))
     reach = leaders.select("value", "leader", F.explode(F.array("step", F.col("step") + 1)).alias("step"))
     led = long.join(reach, ["value", "step"]).filter("doc <> leader").select(
         F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b"))
