@@ -27,6 +27,9 @@ def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     This cuts the lineage: later steps, and tasks repeated after an executor is
     lost, read the files instead of computing the rows again.
     """
-    path = output_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = output_dir(spark, name)
+    # The rows are in files now, so what was shuffled to make them can go at once.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
