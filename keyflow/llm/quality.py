@@ -140,7 +140,10 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES,
 
 def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents no rule rejects, with the columns they came with."""
-    return judge(docs, text, rules).filter("rejected_by IS NULL").select("row.*")
+    # A filter would be pushed below the measures and compute them once for each use;
+    # a generator keeps them as columns and gives one row or none.
+    kept = F.explode(F.when(F.col("rejected_by").isNull(), F.array("row")))
+    return judge(docs, text, rules).select(kept.alias("row")).select("row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

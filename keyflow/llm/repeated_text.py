@@ -255,7 +255,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def without_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with repeated strings cut out of ``text``; null texts stay null."""
-    kept = F.when(F.col(f"row.`{text}`").isNotNull(), F.decode("kept", F.lit("UTF-8")))
+    kept = F.when(F.col(f"row.`{text}`").isNotNull(), F.decode("kept", "UTF-8"))
     return remove_repeated(docs, key, text).select(
         *[kept.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
 
