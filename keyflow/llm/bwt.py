@@ -14,6 +14,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+END_MARK = b"\xff"
+
 
 def transform(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order and transform of strings, each of which runs in a circle.
@@ -40,7 +42,8 @@ def transform(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
 def merge_blocks(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Shard and block of every suffix in merged order, sorted by ``depth`` characters."""
     characters = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
+    kind = np.uint8 if len(transforms) <= 256 else np.uint32
+    shard = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
     block = np.zeros(len(characters), np.int32)
     merged = np.empty_like(characters)
     for _ in range(depth):
@@ -58,14 +61,13 @@ def merge_blocks(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarr
 
 def repeated_starts(strings: Sequence[bytes], counts: np.ndarray, depth: int, shard_bytes: int) -> list[np.ndarray]:
     """For each string, which of its first ``counts`` starts begin ``depth`` bytes that also
-    begin in an earlier string, or earlier in the same one."""
+    begin in an earlier string, or earlier in the same one.
+
+    The strings are parts of UTF-8 texts, so they never hold the byte ``END_MARK``.
+    """
     sizes = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
     begins = np.cumsum(sizes) - sizes
-    text = np.zeros(int(sizes.sum()), np.uint16)
-    filled = np.ones(len(text), bool)
-    filled[begins + sizes - 1] = False
-    text[filled] = np.frombuffer(b"".join(strings), np.uint8)
-    text[filled] += 1
+    text = np.frombuffer(b"".join(s + END_MARK for s in strings), np.uint8)
     cuts = np.flatnonzero(np.diff(begins // shard_bytes, prepend=-1))
     orders, transforms = [], []
     for first, last in zip(cuts, [*cuts[1:], len(strings)]):
