@@ -128,9 +128,11 @@ def version_intervals(kept: DataFrame, order: str = "seq", key: str = "animal_id
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: str, fields: Sequence[str],
-                  deleted: str | None = None) -> DataFrame:
+                  deleted: str | None = None, keep_deleted: bool = False) -> DataFrame:
     """Last write wins per key; with ``deleted`` a final tombstone drops the key.
 
+    With ``keep_deleted`` the key stays, with its ``deleted`` column true.
+
     ``max_by`` is a partial aggregate, so rows are reduced per key on each map
     task before the shuffle, and redelivered copies are harmless.
     Output: keys, fields and ``last_<order>``.
@@ -138,25 +140,30 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: str, fields: Sequen
     carried = [*fields] + ([deleted] if deleted else [])
     last = F.max_by(F.struct(*[F.col(c) for c in carried]), F.col(order)).alias("last")
     out = df.groupBy(*keys).agg(last, F.max(order).alias(f"last_{order}"))
-    if deleted:
+    if deleted and not keep_deleted:
         out = out.filter(~F.col(f"last.{deleted}"))
-    return out.select(*keys, *[F.col(f"last.{f}").alias(f) for f in fields], f"last_{order}")
+    shown = carried if keep_deleted else fields
+    return out.select(*keys, *[F.col(f"last.{f}").alias(f) for f in shown], f"last_{order}")
 
 
 def merge_latest(table: DataFrame, batch: DataFrame, keys: Sequence[str], order: str,
-                 fields: Sequence[str], deleted: str = "deleted") -> DataFrame:
+                 fields: Sequence[str], deleted: str = "deleted", keep_deleted: bool = False) -> DataFrame:
     """Merge a batch of later changes into a last-write-wins table.
 
     ``table`` holds keys, fields and ``last_<order>``; ``batch`` holds changelog
     rows.  A key's last change in the batch upserts it, or deletes it when it
     is a tombstone; keys the batch does not touch keep their row.  A change
     not newer than the table row is ignored, so merging the same batch twice
-    changes nothing.
+    changes nothing.  With ``keep_deleted`` the table keeps deleted keys, marked
+    in column ``deleted``, so that a change delivered again after the delete
+    can't bring its key back in a later merge.
     """
     last_col = f"last_{order}"
-    current = table.select(*keys, *fields, F.col(last_col).alias(order), F.lit(False).alias(deleted))
+    current = table.select(*keys, *fields, F.col(last_col).alias(order), 
+                           F.col(deleted) if deleted in table.columns else F.lit(False).alias(deleted))
     changes = batch.select(*keys, *fields, F.col(order), F.col(deleted))
-    return latest_by_key(current.unionByName(changes), keys, order, fields, deleted=deleted)
+    return latest_by_key(current.unionByName(changes), keys, order, fields, deleted=deleted,
+                         keep_deleted=keep_deleted)
 
 
 def read_table(changes: DataFrame, keys: Sequence[str], order: str, fields: Sequence[str],

@@ -19,8 +19,8 @@ _AGGS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 
 
 def default_blocks(df: DataFrame) -> int:
-    """Four blocks per shuffle partition, at most ``MAX_BLOCKS``."""
-    return min(MAX_BLOCKS, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Four blocks per shuffle partition, so blocks grow in number with the partitions."""
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def order_bounds(df: DataFrame, column: str, blocks: int) -> list:
@@ -28,10 +28,7 @@ def order_bounds(df: DataFrame, column: str, blocks: int) -> list:
     if blocks <= 1:
         return []
     probs = [i / blocks for i in range(1, blocks)]
-    return sorted(set(df.approxQuantile(column, probs, 0.001)))
-
-
-MAX_BLOCKS = 256
+    return sorted(set(df.approxQuantile(column, probs, min(0.001, 0.25 / blocks))))
 
 
 def _literal(value) -> str:

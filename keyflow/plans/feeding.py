@@ -94,7 +94,7 @@ def feed_parcels_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_parcels_first_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeding where each parcel tries the zoo's animals in id order until one has room."""
-    return feeding_decisions(spark, data_dir, strategy="first_fit").select(*DECISION_COLUMNS)
+    return spark.read.parquet(run_feeding(spark, data_dir, strategy="first_fit").decisions)
 
 
 def seed_fill_state_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from keyflow.operators import changelog as cl
 from keyflow.operators.lookup import sets_at_points
 from keyflow.operators.scan import default_blocks, order_bounds, running_aggregate
 from keyflow.plans import inputs
+from keyflow.session import output_dir
+from keyflow.sources.sinks import write_records
 
 
 @dataclass(frozen=True)
@@ -85,15 +87,12 @@ def history_from_valid(valid: DataFrame, n: Names = ZOO) -> DataFrame:
                           point=F.col("ev._point"))
 
 
-def zoo_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history_from_valid(valid_animal_changes(spark, data_dir)).select(
-        "seq", "step", "zoo_id", "members")
-
-
-def write_history(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the history as an output table and return it read back."""
-    zoo_membership_history(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+def zoo_membership_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the member set after every step as an output table, and return it read back."""
+    history = history_from_valid(valid_animal_changes(spark, data_dir)).select("seq", "step", "zoo_id", "members")
+    path = out or output_dir(spark, "membership-history")
+    write_records(history, path)
+    return spark.read.schema(history.schema).parquet(path)
 
 
 def current_membership(valid: DataFrame, n: Names = ZOO) -> DataFrame:

@@ -9,23 +9,17 @@ from keyflow.operators import changelog as cl
 from keyflow.operators.scan import default_blocks, order_bounds, running_aggregate
 from keyflow.plans import inputs
 
-SMALL_COUNT = 150
 
+def approx_distinct_food_ids_per_zoo(spark: SparkSession, data_dir: str, log_size: int = 12) -> DataFrame:
+    """Estimated distinct parcel keys per zoo.
 
-def approx_distinct_food_ids_per_zoo(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct parcel keys per zoo, exact for small zoos.
-
-    A HyperLogLog sketch per zoo is merged map-side; zoos whose estimate is
-    below ``SMALL_COUNT`` are recounted exactly, which touches only the
-    parcels of small zoos.
+    One sketch per zoo keeps up to ``2 ** log_size`` key hashes, merged
+    map-side; zoos with fewer keys than that are counted exactly.
     """
     parcels = inputs.food_parcels(spark, data_dir).filter(F.col("zoo_id").isNotNull())
-    est = parcels.groupBy("zoo_id").agg(F.approx_count_distinct("food_id", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") < SMALL_COUNT).select("zoo_id")
-    exact = (parcels.join(small, "zoo_id", "left_semi")
-             .groupBy("zoo_id").agg(F.count_distinct("food_id").alias("exact")))
-    j = est.join(exact, "zoo_id", "left")
-    return j.select("zoo_id", F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("distinct_food_ids"))
+    sketches = parcels.groupBy("zoo_id").agg(F.theta_sketch_agg("food_id", log_size).alias("sketch"))
+    return sketches.select("zoo_id", F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).cast("long").alias(
+        "distinct_food_ids"))
 
 
 def heavy_hitter_zoos(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

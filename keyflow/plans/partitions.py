@@ -32,7 +32,7 @@ def partition_balance(spark: SparkSession, data_dir: str, n: int = 8) -> DataFra
     total = F.sum("parcels").over(Window.partitionBy())
     return j.select(
         "partition", F.col("parcels").cast("long").alias("parcels"), F.col("zoos").cast("long").alias("zoos"),
-        (F.col("parcels") / total).cast("double").alias("share"))
+        F.try_divide("parcels", total).cast("double").alias("share"))
 
 
 def _every_partition(spark: SparkSession, n: int, rows: DataFrame, counts: list[str]) -> DataFrame:
@@ -58,8 +58,11 @@ def co_partition(parcels: DataFrame, changes: DataFrame, n: int, out: str) -> di
     routed_changes = with_partition(
         changes.filter(F.col("value").isNotNull() & F.col("value.zoo_id").isNotNull()), "value.zoo_id", n)
     paths = {"parcels": f"{out}/parcels", "changes": f"{out}/changes"}
-    write_records(routed_parcels.repartition(n, "partition"), paths["parcels"], partition_by=["partition"])
-    write_records(routed_changes.repartition(n, "partition"), paths["changes"], partition_by=["partition"])
+    for rows, name in ((routed_parcels, "parcels"), (routed_changes, "changes")):
+        # A part of each partition per task: the second column splits a partition over many writers.
+        tasks = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n)
+        spread = rows.repartition("partition", F.pmod(F.col("seq"), F.lit(tasks)))
+        write_records(spread, paths[name], partition_by=["partition"])
     return paths
 
 
@@ -67,8 +70,8 @@ def co_partition_by_zoo(spark: SparkSession, data_dir: str, n: int = 8) -> DataF
     parcels = cl.distinct_arrivals(read_records(spark, data_dir, "food_parcels"), ["seq"])
     changes = cl.distinct_arrivals(read_records(spark, data_dir, "animal_changes"), ["seq"])
     paths = co_partition(parcels, changes, n, output_dir(spark, "co-partition"))
-    p = spark.read.parquet(paths["parcels"]).select(
+    p = spark.read.schema("partition int").parquet(paths["parcels"]).select(
         "partition", F.lit(1).alias("parcel_rows"), F.lit(0).alias("change_rows"))
-    c = spark.read.parquet(paths["changes"]).select(
+    c = spark.read.schema("partition int").parquet(paths["changes"]).select(
         "partition", F.lit(0).alias("parcel_rows"), F.lit(1).alias("change_rows"))
     return _every_partition(spark, n, p.unionByName(c), ["parcel_rows", "change_rows"])

@@ -50,8 +50,8 @@ def decode_wire(records: DataFrame, registry: DataFrame) -> DataFrame:
     for part in PARTS:
         raw = F.col(part)
         out = out.withColumn(f"{part}_schema_id", F.when(avro.has_magic(raw), avro.schema_id_of(raw)))
-        lookup = F.broadcast(texts.select(F.col("schema_id").alias(f"{part}_schema_id"),
-                                          F.col("schema").alias(f"_{part}_schema")))
+        lookup = texts.select(F.col("schema_id").alias(f"{part}_schema_id"),
+                              F.col("schema").alias(f"_{part}_schema"))
         out = out.join(lookup, f"{part}_schema_id", "left")
         decoded = avro.decode_part(raw, F.col(f"_{part}_schema"))
         out = out.withColumn(f"_{part}_dec", decoded)
@@ -71,8 +71,13 @@ def decoded_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_wire(wire_records(spark, data_dir), schema_registry(spark, data_dir))
 
 
-def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = decoded_wire(spark, data_dir)
+def decode_wire_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Decode all records once; write them, and the parts that can't be decoded as a quarantine."""
+    out = out or output_dir(spark, "decoded")
+    decoded = decoded_wire(spark, data_dir)
+    write_records(decoded, f"{out}/records")
+    d = spark.read.schema(decoded.schema).parquet(f"{out}/records")
+    write_records(quarantine_of(d), f"{out}/quarantine")
     return d.select("topic", "partition", "offset", "key_status", "value_status",
                     "key_schema_id", "value_schema_id", "key_json", "value_json")
 
@@ -106,8 +111,8 @@ def wire_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     framed = r.select("topic", F.explode(parts).alias("p")).filter(avro.has_magic(F.col("p.raw")))
     usage = framed.groupBy("topic", F.col("p.part").alias("part"),
                            avro.schema_id_of(F.col("p.raw")).alias("schema_id")).agg(F.count("*").alias("records"))
-    registered = F.broadcast(schema_registry(spark, data_dir).select(
-        F.col("subject"), F.col("schema_id")).distinct().withColumn("registered", F.lit(True)))
+    registered = schema_registry(spark, data_dir).select(
+        F.col("subject"), F.col("schema_id")).distinct().withColumn("registered", F.lit(True))
     subject = F.concat(F.col("topic"), F.lit("-"), F.col("part"))
     j = usage.join(registered, (subject == registered["subject"]) & (usage["schema_id"] == registered["schema_id"]), "left")
     return j.select("topic", "part", usage["schema_id"], "records",
