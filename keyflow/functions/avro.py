@@ -229,7 +229,7 @@ def parse_schema(text: str) -> Any:
             rec = {"type": "record", "name": t["name"], "fields": []}
             names[t["name"]] = rec
             names[f"{ns}.{t['name']}" if ns else t["name"]] = rec
-            rec["fields"] = [{"name": f["name"], "type": resolve(f["type"], ns)} for f in t["fields"]]
+            rec["fields"] = [{**f, "type": resolve(f["type"], ns)} for f in t["fields"]]
             return rec
         if kind == "array":
             return {"type": "array", "items": resolve(t["items"], namespace)}
@@ -385,6 +385,66 @@ def encode_body(value: Any, schema_text: str) -> bytes:
     return bytes(out)
 
 
+_PYTHON_TYPES = {"int": int, "long": int, "string": str, "bytes": str, "boolean": bool}
+
+
+def adapt(value: Any, t: Any) -> Any:
+    """``value``, decoded under an older schema, as the parsed type ``t`` has it.
+
+    Record fields match by name at every depth.  A field the value lacks takes
+    its default, and one that ``t`` lacks goes.
+    """
+    kind = _type_name(t)
+    if kind == "union":
+        branches = [b for b in t if (_type_name(b) == "null") == (value is None)]
+        if not branches:
+            raise AvroError("no union branch")
+        return adapt(value, branches[0])
+    if kind == "record" and isinstance(value, dict):
+        missing = [f["name"] for f in t["fields"] if f["name"] not in value and "default" not in f]
+        if missing:
+            raise AvroError(f"no value or default for {missing[0]}")
+        return {f["name"]: adapt(value.get(f["name"], f.get("default")), f["type"]) for f in t["fields"]}
+    if kind == "array" and isinstance(value, list):
+        return [adapt(v, t["items"]) for v in value]
+    if kind == "map" and isinstance(value, dict):
+        return {k: adapt(v, t["values"]) for k, v in value.items()}
+    if kind == "null" and value is None or kind == "enum" and value in t["symbols"]:
+        return value
+    if kind not in _PYTHON_TYPES or type(value) is not _PYTHON_TYPES[kind]:
+        raise AvroError(f"value does not fit type {kind}")
+    if kind == "int" and not -(2 ** 31) <= value < 2 ** 31:
+        raise AvroError("int out of range")
+    return value
+
+
+UPGRADED = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("frame", T.BinaryType())])
+
+
+@F.pandas_udf(UPGRADED)
+def upgrade_part(part: pd.Series, writer: pd.Series, newest_id: pd.Series, newest: pd.Series) -> pd.DataFrame:
+    """Framed parts rewritten from schema ``writer`` to ``newest``; null parts stay null.
+
+    ``ok`` is false for a part that can't be rewritten: a schema is missing,
+    the body does not decode, or a new field has no default.
+    """
+    oks, frames = [], []
+    for raw, old, schema_id, new in zip(part, writer, newest_id, newest):
+        frame, ok = None, raw is None
+        if raw is not None and old is not None and new is not None:
+            header = bytes([MAGIC]) + int(schema_id).to_bytes(4, "big")
+            try:
+                value = decode_body(bytes(raw)[HEADER_BYTES:], old)
+                same = bytes(raw)[:HEADER_BYTES] == header
+                frame = bytes(raw) if same else header + encode_body(adapt(value, parse_schema(new)), new)
+                ok = True
+            except (AvroError, RecursionError):
+                pass
+        oks.append(ok)
+        frames.append(frame)
+    return pd.DataFrame({"ok": oks, "frame": frames})
+
+
 DECODED = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("json", T.StringType()),

@@ -10,7 +10,7 @@ over as many tasks as it has blocks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,3 +99,19 @@ def running_aggregate(
     joined = rows.join(prefix, [*keys, "_block"], "left")
     return joined.withColumn(out, _combine(kind, F.col("_within"), F.col("_before"))).drop(
         "_block", "_within", "_before")
+
+
+def running_total(deltas: DataFrame, group: str, order: Sequence[str], initial: Column,
+                  add: Callable[[Column], Column], subtract: Callable[[Column], Column], out: str,
+                  bounds: Sequence | None = None) -> DataFrame:
+    """Add ``out``: each group's total after every addition (``op`` 1) and retraction (``op`` -1).
+
+    A total starts at ``initial``; ``add`` and ``subtract`` give the total after a
+    row from the total before it.  Both must move the total by an amount that
+    depends on the row alone: these moves are summed by order blocks, so a group
+    with very many rows runs in many tasks.
+    """
+    start = F.lit(0).cast("long")
+    move = F.when(F.col("op") > 0, add(start)).otherwise(subtract(start))
+    moved = running_aggregate(deltas.withColumn("_move", move), [group], order, "_move", "sum", out, order[0], bounds)
+    return moved.withColumn(out, initial + F.col(out)).drop("_move")

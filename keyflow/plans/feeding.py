@@ -268,3 +268,23 @@ def resume_feeding_from_status(spark: SparkSession, data_dir: str,
     second = run_feeding(spark, data_dir, parcels=parcels.filter(F.col("seq") >= cutoff),
                          seed=seed.select("zoo_id", "animal_id", "fill"), out=f"{out}/second")
     return spark.read.parquet(first.decisions).unionByName(spark.read.parquet(second.decisions))
+
+
+def event_time_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels decided otherwise when both topics are replayed in event-time order.
+
+    In the replay a late row applies at its event time; a change comes before a
+    parcel of the same time.  A parcel whose fill alone differs gives no row.
+    """
+    changes = inputs.animal_changes(spark, data_dir)
+    members = changes.filter(~F.col("deleted")).select(
+        "seq", "ts", "zoo_id", F.col("value_animal_id").alias("animal_id"), "max_calories")
+    parcels = inputs.valid_parcels(inputs.food_parcels(spark, data_dir))
+    replay = allocate(members, parcels, order=("ts", "kind", "seq")).select(
+        "seq", F.col("status").alias("replay_status"), F.col("animal_id").alias("replay_animal_id"))
+    arrival = feeding_decisions(spark, data_dir).select(
+        "seq", "zoo_id", "calories", F.col("status").alias("arrival_status"),
+        F.col("animal_id").alias("arrival_animal_id"))
+    return arrival.join(replay, "seq").filter(
+        (F.col("arrival_status") != F.col("replay_status"))
+        | (F.col("arrival_animal_id") != F.col("replay_animal_id")))

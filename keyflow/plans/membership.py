@@ -15,15 +15,16 @@ timestamp, partition and offset).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import avro
 from keyflow.operators import changelog as cl
 from keyflow.operators.lookup import sets_at_points
-from keyflow.operators.scan import default_blocks, order_bounds, running_aggregate
+from keyflow.operators.scan import default_blocks, order_bounds, running_aggregate, running_total
 from keyflow.plans import inputs
 from keyflow.session import output_dir
 from keyflow.sources.sinks import write_records
@@ -129,6 +130,21 @@ def size_timeline(valid: DataFrame, n: Names = ZOO, bounds: list | None = None)
     return t.select(n.order, "step", n.group, F.col("member_count").cast("long").alias("member_count"))
 
 
+def capacity_timeline(valid: DataFrame, initial: Column, add: Callable[[Column], Column],
+                      subtract: Callable[[Column], Column], out: str, bounds: list | None = None) -> DataFrame:
+    """Each zoo's total after every retraction and addition, by the caller's functions."""
+    totals = running_total(deltas(kept_with_current(valid)), "zoo_id", ["seq", "step"], initial, add, subtract, out,
+                           bounds)
+    return totals.select("seq", "step", "zoo_id", F.col(out).cast("long").alias(out))
+
+
+def zoo_capacity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total calorie cap of each zoo's members after every membership change."""
+    return capacity_timeline(
+        valid_animal_changes(spark, data_dir), F.lit(0), lambda total: total + F.col("max_calories"),
+        lambda total: total - F.col("max_calories"), "total_max_calories", seq_bounds(spark, data_dir))
+
+
 def _blocks(df: DataFrame) -> int:
     return default_blocks(df)
 

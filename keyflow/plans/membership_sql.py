@@ -94,6 +94,13 @@ SELECT seq, step, zoo_id,
 FROM d
 """
 
+ZOO_CAPACITY_TIMELINE_SQL = f"""WITH {VALID}
+SELECT seq, step, zoo_id, sum(op * max_calories) OVER (
+         PARTITION BY zoo_id ORDER BY seq, step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT
+         AS total_max_calories
+FROM d
+"""
+
 EMPTIED_ZOOS_SQL = f"""WITH {VALID},
 t AS (
   SELECT seq, step, zoo_id,
@@ -153,6 +160,7 @@ MEMBERSHIP_SQL = {
     "current_zoo_membership": CURRENT_ZOO_MEMBERSHIP_SQL,
     "zoo_membership_as_of": ZOO_MEMBERSHIP_AS_OF_SQL,
     "zoo_size_timeline": ZOO_SIZE_TIMELINE_SQL,
+    "zoo_capacity_timeline": ZOO_CAPACITY_TIMELINE_SQL,
     "emptied_zoos": EMPTIED_ZOOS_SQL,
     "changelog_quality_report": CHANGELOG_QUALITY_REPORT_SQL,
     "animal_moves": ANIMAL_MOVES_SQL,

@@ -18,6 +18,7 @@ from keyflow.operators.allocation import allocate
 from keyflow.plans.feeding import feeding_decisions, seed_from_status_log, statuses_of
 from keyflow.plans.membership import Names, encoded_history, history_from_valid, valid_animal_changes
 from keyflow.session import configure, output_dir
+from keyflow.sources.schemas import newest_schema, with_framed
 from keyflow.sources.sinks import write_records
 from keyflow.sources.tables import read_records
 
@@ -192,40 +193,38 @@ def feed_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
                     "calories", "animal_id", "fill", "status")
 
 
-ANIMAL_STATUS_KEY = avro.record_type("AnimalStatusKey", [("zooId", "int"), ("animalId", "int")])
-ANIMAL_CALORIE_FILL = avro.record_type("AnimalCalorieFill", [("fill", "int")])
-OUTPUT_KEY = avro.record_type("OutputKey", [("foodId", "int")])
-OUTPUT_VALUE = avro.record_type("OutputValue", [
-    ("foodId", "int"), ("foodCalories", "int"), ("zooId", "int"), ("animalId", "int"),
-    ("animalCalorieFill", "int")])
-ZOO_ID_ANIMAL_ID = avro.record_type("ZooIdAnimalId", [("zooId", "int"), ("animalId", "int")])
+ZOO_ANIMAL_FIELDS = {"zooId": "zoo_id", "animalId": "animal_id"}
+DECISION_FIELDS = {"foodId": "food_id", "foodCalories": "calories", **ZOO_ANIMAL_FIELDS, "animalCalorieFill": "fill"}
 
 
 def encode_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status update framed for the animal-status topic."""
+    registry = schema_registry(spark, data_dir)
     s = statuses_of(feeding_decisions(spark, data_dir))
-    s = avro.with_record(s, "key", 7, ANIMAL_STATUS_KEY, ["zoo_id", "animal_id"])
-    s = avro.with_record(s, "value", 8, ANIMAL_CALORIE_FILL, ["fill"])
+    s = with_framed(s, "key", newest_schema(registry, "animal-status-key"), ZOO_ANIMAL_FIELDS)
+    s = with_framed(s, "value", newest_schema(registry, "animal-status-value"), {"fill": "fill"})
     return s.select("seq", "zoo_id", "animal_id", "key", "value",
                     avro.fits_int("zoo_id", "animal_id", "fill").alias("fits_int"))
 
 
 def processed_food_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decision framed for the processed-food topic, written to its output."""
+    registry = schema_registry(spark, data_dir)
     d = feeding_decisions(spark, data_dir)
-    nums = ["food_id", "calories", "zoo_id", "animal_id", "fill"]
-    d = avro.with_record(d, "key", 5, OUTPUT_KEY, ["food_id"])
-    d = avro.with_record(d, "value", 6, OUTPUT_VALUE, nums)
-    out = d.select("seq", "key", "value", avro.fits_int(*nums).alias("fits_int"))
+    d = with_framed(d, "key", newest_schema(registry, "processed-food-key"), {"foodId": "food_id"})
+    d = with_framed(d, "value", newest_schema(registry, "processed-food-value"), DECISION_FIELDS)
+    out = d.select("seq", "key", "value", avro.fits_int(*DECISION_FIELDS.values()).alias("fits_int"))
     path = output_dir(spark, "processed-food")
     write_records(out, path)
     return spark.read.parquet(path)
 
 
 def publish_seed_state(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
-    seed = seed_from_status_log(spark, data_dir)
-    placed = with_partition(seed, "zoo_id", n)
-    placed = avro.with_record(placed, "key", 11, ZOO_ID_ANIMAL_ID, ["zoo_id", "animal_id"])
-    placed = avro.with_record(placed, "value", 8, ANIMAL_CALORIE_FILL, ["fill"])
+    """The seed fills as fill-store changelog records, with the partition that owns each zoo."""
+    registry = schema_registry(spark, data_dir)
+    placed = with_partition(seed_from_status_log(spark, data_dir), "zoo_id", n)
+    placed = with_framed(placed, "key", newest_schema(registry, "fill-store-changelog-key"), ZOO_ANIMAL_FIELDS)
+    placed = with_framed(placed, "value", newest_schema(registry, "fill-store-changelog-value"), {"fill": "fill"})
     return placed.select("zoo_id", "animal_id", "partition", "key", "value")
 
 

@@ -28,6 +28,7 @@ QUERIES = {
     "current_zoo_membership": membership.current_zoo_membership,
     "zoo_membership_as_of": membership.zoo_membership_as_of,
     "zoo_size_timeline": membership.zoo_size_timeline,
+    "zoo_capacity_timeline": membership.zoo_capacity_timeline,
     "emptied_zoos": membership.emptied_zoos,
     "current_animals": tables.current_animals,
     "upsert_animal_table": tables.upsert_animal_table,
