@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from keyflow.functions import avro
 from keyflow.plans import feeding, membership, wire
 
 
@@ -22,12 +23,17 @@ def test_statuses_cover_every_record(spark, odd_dir):
 
 
 def test_encoded_status_records_decode_to_the_statuses(spark, sf001):
-    from keyflow.functions import avro
-    enc = wire.encode_status_records(spark, sf001).limit(200).collect()
     registry = {r.schema_id: r.schema for r in wire.schema_registry(spark, sf001).collect()}
-    for r in enc:
-        assert avro.decode_body(bytes(r.key)[5:], registry[7]) == {"zooId": r.zoo_id, "animalId": r.animal_id}
+    fills = {r.seq: r.fill for r in feeding.animal_status_updates(spark, sf001).collect()}
+    rows = wire.encode_status_records(spark, sf001).collect()
+    assert {r.seq for r in rows} == fills.keys()
+    for r in rows:
         assert bytes(r.key)[:5] == bytes.fromhex("0000000007")
+        assert bytes(r.value)[:5] == bytes.fromhex("0000000008")
+        assert r.fits_int == all(-2 ** 31 <= n < 2 ** 31 for n in (r.zoo_id, r.animal_id, fills[r.seq]))
+        if r.fits_int:
+            assert avro.decode_body(bytes(r.key)[5:], registry[7]) == {"zooId": r.zoo_id, "animalId": r.animal_id}
+            assert avro.decode_body(bytes(r.value)[5:], registry[8]) == {"fill": fills[r.seq]}
 
 
 def test_encoded_history_equals_encoding_the_history(spark, sf001):
@@ -38,10 +44,9 @@ def test_encoded_history_equals_encoding_the_history(spark, sf001):
 
 
 def test_encoded_members_decode_to_the_history(spark, sf001):
-    from keyflow.functions import avro
     registry = {r.schema_id: r.schema for r in wire.schema_registry(spark, sf001).collect()}
     history = membership.zoo_membership_history(spark, sf001)
-    rows = membership.membership_records(history).join(history, ["seq", "step", "zoo_id"]).limit(300).collect()
+    rows = membership.membership_records(history).join(history, ["seq", "step", "zoo_id"]).toLocalIterator()
     for r in rows:
         decoded = avro.decode_body(bytes(r.value)[5:], registry[10])["animalValues"]
         assert decoded == [{"animalId": m.animal_id, "zooId": m.zoo_id, "maxCalories": m.max_calories}
@@ -63,16 +68,23 @@ def test_feed_from_wire_accepts_within_caps(spark, sf001):
     assert d.filter((F.col("status") == "accepted") & (F.col("animal_id") < 0)).count() == 0
 
 
-def test_decisions_encode_one_record_each(spark, sf001):
-    n = feeding.feed_parcels(spark, sf001).count()
-    assert wire.processed_food_records(spark, sf001).count() == n
+def test_decisions_encode_field_by_field(spark, sf001):
+    registry = {r.schema_id: r.schema for r in wire.schema_registry(spark, sf001).collect()}
+    decisions = {r.seq: r for r in feeding.feed_parcels(spark, sf001).collect()}
+    rows = wire.processed_food_records(spark, sf001).collect()
+    assert sorted(r.seq for r in rows) == sorted(decisions)
+    for r in rows:
+        d = decisions[r.seq]
+        if r.fits_int:
+            assert avro.decode_body(bytes(r.key)[5:], registry[5]) == {"foodId": d.food_id}
+            assert avro.decode_body(bytes(r.value)[5:], registry[6]) == {
+                "foodId": d.food_id, "foodCalories": d.calories, "zooId": d.zoo_id, "animalId": d.animal_id,
+                "animalCalorieFill": d.fill}
 
 
 def _python_last_fill(data_dir, topic):
     """Brute force: decode with the Python codec and keep the last record per key."""
     import pandas as pd
-
-    from keyflow.functions import avro
     records = pd.read_parquet(f"{data_dir}/wire_records.parquet").drop_duplicates(["topic", "partition", "offset"])
     schemas = {r.schema_id: r.schema for r in pd.read_parquet(f"{data_dir}/avro_schemas.parquet").itertuples()}
     rows = []
@@ -112,8 +124,6 @@ def _python_statuses(data_dir):
     import json
 
     import pandas as pd
-
-    from keyflow.functions import avro
     records = pd.read_parquet(f"{data_dir}/wire_records.parquet").drop_duplicates(["topic", "partition", "offset"])
     schemas = {}
     for r in pd.read_parquet(f"{data_dir}/avro_schemas.parquet").itertuples():
@@ -159,8 +169,6 @@ def test_decode_statuses_match_python(spark, odd_dir):
 def _decoded_topics(data_dir):
     """Brute force: decoded animals and food records as Python tuples, in wire order keys."""
     import pandas as pd
-
-    from keyflow.functions import avro
     records = pd.read_parquet(f"{data_dir}/wire_records.parquet").drop_duplicates(["topic", "partition", "offset"])
     schemas = {}
     for r in pd.read_parquet(f"{data_dir}/avro_schemas.parquet").itertuples():
