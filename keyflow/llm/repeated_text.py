@@ -39,8 +39,8 @@ from keyflow.session import configure
 LENGTH = 100
 SEED = 32
 PIECE_BYTES = 1 << 20
-MERGE_BYTES = 1 << 20
-SHARD_BYTES = 1 << 17
+MERGE_BYTES = 1 << 17
+SHARD_BYTES = 1 << 15
 
 STRETCH = "anchor long, stretch long, doc long, start long, count int"
 RANGES = "array<struct<start:long,count:int>>"
