@@ -1,5 +1,6 @@
 """Corpus operators against plain Python on made-up texts with odd rows."""
 
+import random
 import re
 from collections import Counter
 
@@ -65,6 +66,19 @@ def test_near_duplicates_equal_brute_force(made_docs, size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(s), root(k)) for k, s in docs.items()}
 
 
+def components_of(spark, sets):
+    """Groups of documents whose shingles are the single words of ``sets``."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{w}" for w in s)) for i, s in enumerate(sets)],
+                                 "doc_id long, text string")
+    return {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, shingle_words=1).collect()}
+
+
+def test_long_lists_without_a_middle_lose_no_link(spark):
+    # Each document is similar only to the one before and the one after it.
+    windows = [set(range(20 * i, 20 * i + 300)) for i in range(280)]
+    assert set(components_of(spark, windows).values()) == {0}
+
+
 def test_repeated_text_equals_brute_force(made_docs):
     seen, expected = set(), {}
     for key, text in sorted((r.doc_id, r.text or "") for r in made_docs.collect()):
