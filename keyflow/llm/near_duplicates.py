@@ -83,7 +83,8 @@ def candidates(used: DataFrame) -> DataFrame:
     long = used.filter(F.col("size") > SHORT_LIST)
     leaders = long.groupBy("value", "step").agg(
         F.max_by("doc", F.struct("common", F.xxhash64("doc"))).alias("leader"))
-    reach = leaders.select("value", "leader", F.explode(F.array("step", F.col("step") + 1)).alias("step"))
+    reach = leaders.select("value", "leader", F.explode(F.array(
+        F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"))
     led = long.join(reach, ["value", "step"]).filter("doc <> leader").select(
         F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b"))
     return short.union(led).distinct()

@@ -79,6 +79,13 @@ def test_long_lists_without_a_middle_lose_no_link(spark):
     assert set(components_of(spark, windows).values()) == {0}
 
 
+def test_shortened_copies_stay_with_their_base(spark):
+    # The copies lack other words each and are similar only to the base; 1.25 ** 30 lies between 697 and 820.
+    rng = random.Random(3)
+    copies = [set(rng.sample(range(820), rng.choice([697, 815]))) for _ in range(400)]
+    assert set(components_of(spark, [set(range(820)), *copies]).values()) == {0}
+
+
 def test_repeated_text_equals_brute_force(made_docs):
     seen, expected = set(), {}
     for key, text in sorted((r.doc_id, r.text or "") for r in made_docs.collect()):
