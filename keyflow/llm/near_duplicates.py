@@ -40,8 +40,8 @@ from keyflow.session import configure
 KEPT = 64
 SHORT_LIST = 12
 BLOCK = 500
-# Percent.  Sketch estimates of a similarity of 0.8 vary by 5; four times that is left as room.
-ROOM = 20
+# Percent.  Sketch estimates of a similarity of 0.8 vary by 5; six times that is left as room.
+ROOM = 30
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
