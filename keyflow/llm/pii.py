@@ -99,15 +99,18 @@ DISGUISED_MARK = re.compile(
     r"|(?P<at>\s?[\[({]\s?at\s?[\])}]\s?|\sat\s(?=[A-Za-z0-9-]{1,63}\sdot\s[A-Za-z]))"
     r"|(?P<dot>\s?[\[({]\s?dot\s?[\])}]\s?|(?<=[A-Za-z0-9])\sdot\s(?=[A-Za-z0-9]))", re.IGNORECASE)
 BRACKETED_AT = re.compile(r"[\[({]\s?at")
-DIGIT_RUN = re.compile(rf"\b{_DIGIT}[ -](?:{_DIGIT}\b|[0-9])")
+# A spelled digit matters only if nothing but separators lies between it and another digit.
+DIGIT_NEAR = re.compile(rf"{_DIGIT}[ ().-]*(?:{_DIGIT}|[0-9])|[0-9][ ().-]*{_DIGIT}")
 
 
 def _has_marks(text: str) -> bool:
     """Whether ``DISGUISED_MARK`` can matter: cheap searches that rule out most texts."""
+    if not text.isascii() and any(c in text for c in "İıſ"):
+        return True  # these match i and s where case is ignored, but have other lower-case forms
     text = text.lower()
     if "dot" in text or any(c in text for c in "[({") and BRACKETED_AT.search(text):
         return True
-    return any(word + gap in text for word in DIGIT_WORDS for gap in " -") and bool(DIGIT_RUN.search(text))
+    return any(word in text for word in DIGIT_WORDS) and bool(DIGIT_NEAR.search(text))
 
 
 class Normalised:

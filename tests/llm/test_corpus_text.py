@@ -103,6 +103,8 @@ def test_repeated_text_equals_brute_force(made_docs):
 def test_personal_data_at_its_place():
     for text, hidden in [("write jo.doe [at] mail [dot] example (dot) com", "jo.doe [at] mail [dot] example (dot) com"),
                          ("call +four nine 151 555 three two one now", "+four nine 151 555 three two one"),
+                         ("card 4111 1111 1111 111 one.", "4111 1111 1111 111 one"),
+                         ("host 10.zero.0.7 up", "10.zero.0.7"),
                          ("host １０.0.0.7 up", "１０.0.0.7")]:
         plain, spans = pii.find_all(text)
         assert [text[s.start:s.end] for s in spans] == [hidden]
