@@ -5,8 +5,8 @@ numbers as written.  ``normalise`` then undoes disguises: characters that look
 like others (full-width forms, Cyrillic and Greek letters, other digits),
 spelled digits (``four nine``), and ``[at]``/``dot`` for ``@`` and ``.``.  It
 keeps a map of what came from where, so what is found in the normalised text is
-reported at its place in the source.  Disguised finds are added where no plain
-one lies; plain ones always stay.
+reported at its place in the source.  Disguised finds are added unless a
+plain one covers them; plain ones always stay.
 
 Positions count code points, the end is exclusive.  A null text counts as empty
 and has no spans.  The time is linear in the length of a text.
@@ -151,12 +151,12 @@ def find_all(text: str) -> tuple[list[Span], list[Span]]:
         return plain, plain
     added = [normal.source_span(span) for span in find_plain(normal.text)]
     ends = list(accumulate((span.end for span in plain), max))
-    free = []
+    beyond = []
     for span in added:
-        before = bisect_right(plain, (span.end - 1, len(KINDS), 0)) - 1
-        if before < 0 or ends[before] <= span.start:
-            free.append(span)
-    return plain, sorted(plain + free)
+        before = bisect_right(plain, (span.start, len(KINDS), 0)) - 1
+        if before < 0 or ends[before] < span.end:
+            beyond.append(span)
+    return plain, sorted(plain + beyond)
 
 
 def mask(text: str, spans: list[Span]) -> str:

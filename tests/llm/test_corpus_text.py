@@ -111,6 +111,14 @@ def test_personal_data_at_its_place():
     assert pii.find_all("one two three dots at home, the dot is red")[1] == []
 
 
+def test_disguised_ends_of_plain_data_are_masked():
+    for text, clean in [("call +1 212 555 01 two three now", "call [PHONE] now"),
+                        ("bob@mail.example dot com", "[EMAIL]")]:
+        plain, spans = pii.find_all(text)
+        assert set(plain) < set(spans)
+        assert pii.mask(text, spans) == clean
+
+
 def test_masked_texts_keep_columns(made_docs):
     masked = pii.mask_personal_data(made_docs)
     assert masked.columns == made_docs.columns
