@@ -95,10 +95,9 @@ def compare_block(table: pa.Table, percent: int) -> pa.Table:
     seeks = table["seeks"].to_numpy()
 
     def common(name: str) -> np.ndarray:
-        lists = table[name].to_pylist()
-        owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-        _, code, count = np.unique(np.array([v for x in lists for v in x], np.int64),
-                                   return_inverse=True, return_counts=True)
+        lists = table[name].combine_chunks()
+        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        _, code, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
         again = count > 1
         held = np.zeros((len(lists), np.count_nonzero(again)), np.float32)
         keep = again[code]
