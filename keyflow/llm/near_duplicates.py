@@ -249,11 +249,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5,
                            percent: int = 80) -> DataFrame:
-    """The documents without those that have a similar one with a smaller key in their group."""
+    """The documents without those that have a similar one with a smaller key in their group.
+
+    Of rows that repeat both key and text, one stays.
+    """
     groups = near_duplicate_groups(docs, key, text, shingle_words, percent)
     mark = free_name(docs, "repeated")
     extra = groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias(mark))
-    return docs.join(extra, docs[key] == extra[mark], "left_anti")
+    return docs.join(extra, docs[key] == extra[mark], "left_anti").dropDuplicates([key, text])
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,13 @@ def test_shortened_copies_stay_with_their_base(spark):
     assert set(components_of(spark, [set(range(820)), *copies]).values()) == {0}
 
 
+def test_rows_that_repeat_key_and_text_stay_once(spark):
+    rows = [(1, "alpha beta gamma delta river stone"), (1, "alpha beta gamma delta river stone"),
+            (1, "quiet early green house north light"), (2, "paper cloud water stone river delta")]
+    kept = near_duplicates.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(set(rows))
+
+
 def test_repeated_text_equals_brute_force(made_docs):
     seen, expected = set(), {}
     for key, text in sorted((r.doc_id, r.text or "") for r in made_docs.collect()):
