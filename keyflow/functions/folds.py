@@ -19,6 +19,7 @@ import pyarrow as pa
 KIND_SEED = -1
 KIND_MEMBER = 0
 KIND_PARCEL = 1
+KIND_INVALID = 2  # passed on by the streaming jobs, never decided
 
 ACCEPTED = "accepted"
 OVER_CAPACITY = "over_capacity"
@@ -39,6 +40,12 @@ DECISION_SCHEMA = pa.schema([
 ])
 
 
+def decide(animal: int, amount: int, fill: int, cap: int) -> tuple[int, int, str]:
+    """Offer an amount to one animal: (animal, its new fill, status), or (-1, 0, status) if it exceeds the cap."""
+    total = fill + amount
+    return (animal, total, ACCEPTED) if total <= cap else (-1, 0, OVER_CAPACITY)
+
+
 def encoded_id(animal: int) -> bytes:
     """Bytes of an id as a zigzag varint: the order of encoded keys in a byte-ordered store."""
     u = ((animal << 1) ^ (animal >> 63)) & ((1 << 64) - 1)

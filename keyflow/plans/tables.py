@@ -177,15 +177,15 @@ def _parcels_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel with its zoo's members and caps as they stood when it arrived.
 
-    Only changes with a seq below the parcel's count.  Versions of each
-    (zoo, animal) key run from an upsert to the key's next upsert; the parcel
-    takes every version of its zoo in force at its seq.
+    A change with the parcel's own seq came first, as in the feeding job.  Versions
+    of each (zoo, animal) key run from an upsert to the key's next upsert; the
+    parcel takes every version of its zoo in force at its seq.
     """
     members = inputs.member_upserts(inputs.animal_changes(spark, data_dir))
     versions = key_versions(members, ["zoo_id", "animal_id"], "seq", ["max_calories"])
     parcels = _parcels_once(spark, data_dir)
     sets = sets_at_points(parcels, versions, "zoo_id", ["seq", "food_id", "calories"],
-                          F.struct(F.col("animal_id"), F.col("max_calories")), inclusive_start=False)
+                          F.struct(F.col("animal_id"), F.col("max_calories")))
     return sets.select("seq", "food_id", "zoo_id", "calories", "members")
 
 
@@ -195,8 +195,8 @@ def first_member_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     created = members.groupBy("zoo_id", "animal_id").agg(F.min("seq").alias("created"))
     firsts = first_key_intervals(created, "zoo_id", "animal_id", "created", bounds=seq_bounds(spark, data_dir))
     parcels = _parcels_once(spark, data_dir).select("seq", "zoo_id")
-    with_first = asof_join(parcels, firsts, ["zoo_id"], F.col("ev.seq"), inclusive_start=False)
+    with_first = asof_join(parcels, firsts, ["zoo_id"], F.col("ev.seq"))
     with_first = with_first.select("seq", "zoo_id", "animal_id")
     versions = key_versions(members, ["zoo_id", "animal_id"], "seq", ["max_calories"])
-    capped = asof_join(with_first, versions, ["zoo_id", "animal_id"], F.col("ev.seq"), inclusive_start=False)
+    capped = asof_join(with_first, versions, ["zoo_id", "animal_id"], F.col("ev.seq"))
     return capped.select("seq", "zoo_id", "animal_id", "max_calories")

@@ -66,7 +66,7 @@ ver AS (
 ),
 hits AS (
   SELECT p.seq, ver.animal_id, ver.max_calories
-  FROM p JOIN ver ON ver.zoo_id = p.zoo_id AND ver.from_seq < p.seq AND (ver.to_seq IS NULL OR p.seq < ver.to_seq)
+  FROM p JOIN ver ON ver.zoo_id = p.zoo_id AND ver.from_seq <= p.seq AND (ver.to_seq IS NULL OR p.seq < ver.to_seq)
 )"""
 
 PARCEL_MEMBER_LOOKUP_SQL = f"""{_LOOKUP}

@@ -33,9 +33,10 @@ SQL_SETTINGS = {
 _MODULES_BY_VALUE = (
     "keyflow.functions.folds",
     "keyflow.functions.avro",
+    "keyflow.streaming.feeder",
     "keyflow.streaming.processors",
+    "keyflow.streaming.stores",
     "keyflow.operators.stateful",
-    "keyflow.plans.transforms",
 )
 
 

@@ -17,8 +17,6 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from keyflow.functions import folds
-
 DELTA_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("step", T.IntegerType()),
@@ -41,27 +39,11 @@ SET_SCHEMA = T.StructType([
     T.StructField("members", T.ArrayType(MEMBER)),
 ])
 
-STREAM_DECISION_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("food_id", T.LongType()),
-    T.StructField("zoo_id", T.LongType()),
-    T.StructField("calories", T.LongType()),
-    T.StructField("animal_id", T.LongType()),
-    T.StructField("fill", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
-
-
 def _rows(frames: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     batch = pd.concat(list(frames), ignore_index=True)
     return batch.sort_values(order, kind="stable").drop_duplicates(order)
 
 
-def _int(v: Any) -> int | None:
-    return None if v is None or pd.isna(v) else int(v)
-
-
 class ChangesToDeltas(StatefulProcessor):
     """Per animal: compare each valid change with the current value and emit deltas.
 
@@ -129,70 +111,6 @@ class DeltasToSets(StatefulProcessor):
         pass
 
 
-KIND_INVALID = 2
-
-
-class FeedZoo(StatefulProcessor):
-    """Per zoo: the feeding fold over member changes and parcels of each batch.
-
-    State: per (zoo, animal) key its cap (null for a key known only from the
-    seed) and fill.  The grouping key is (zoo missing, zoo id).  The decision
-    logic is the batch fold's, so both forms decide alike.  ``strategy`` is
-    ``first`` or ``first_fit``.  Invalid
-    parcels (kind 2) pass through with their quarantine reason as status, so
-    one evaluation yields decisions and quarantine alike.
-    """
-
-    def __init__(self, strategy: str = "first") -> None:
-        self.strategy = strategy
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.keys = handle.getMapState("keys", "animal_id long", "cap long, fill long")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        for r in initialState.itertuples(index=False):
-            self.keys.updateValue((int(r.animal_id),), (None, int(r.fill)))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        zoo_id = None if key[0] else int(key[1])
-        zoo = folds._Zoo()
-        stored = {}
-        for k, v in self.keys.iterator():
-            animal, cap, fill = int(k[0]), _int(v[0]), _int(v[1])
-            stored[animal] = (cap, fill)
-            if cap is not None:
-                zoo.set_cap(animal, cap)
-            if fill is not None:
-                zoo.fills[animal] = fill
-        out = []
-        for r in _rows(rows, ["seq", "kind"]).itertuples(index=False):
-            if r.kind == KIND_INVALID:
-                reason = "null_zoo_id" if pd.isna(r.zoo_id) else "null_calories"
-                out.append((int(r.seq), r.ts, int(r.food_id), _int(r.zoo_id), _int(r.calories), -1, 0, reason))
-                continue
-            if r.kind == folds.KIND_MEMBER:
-                zoo.set_cap(int(r.animal_id), int(r.max_calories))
-                continue
-            amount = int(r.calories)
-            pick = zoo.first_fit(amount) if self.strategy == "first_fit" else zoo.first(amount)
-            if pick is None and not zoo.ids:
-                out.append((int(r.seq), r.ts, int(r.food_id), zoo_id, amount, -1, 0, folds.NO_MEMBER))
-            elif pick is not None and pick[1] <= zoo.caps[pick[0]]:
-                zoo.fills[pick[0]] = pick[1]
-                out.append((int(r.seq), r.ts, int(r.food_id), zoo_id, amount, pick[0], pick[1], folds.ACCEPTED))
-            else:
-                out.append((int(r.seq), r.ts, int(r.food_id), zoo_id, amount, -1, 0, folds.OVER_CAPACITY))
-        for animal in set(zoo.caps) | set(zoo.fills):
-            now = (zoo.caps.get(animal), zoo.fills.get(animal))
-            if stored.get(animal) != now:
-                self.keys.updateValue((animal,), now)
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in STREAM_DECISION_SCHEMA.fields])
-
-    def close(self) -> None:
-        pass
-
-
 class UserTransform(StatefulProcessor):
     """Run ``fn(state, row) -> (state, outputs)`` per record in key and arrival order.
 
