@@ -3,23 +3,19 @@
 1. Every document's shingle set is hashed once; its ``KEPT`` smallest hashes
    are its sketch.  Documents with equal sets form a class, and one of them
    stands for it from here on.
-2. Inverted lists of the retained values give candidates.  Similar documents
+2. Inverted lists of the retained values bring similar documents together.  These
    share most of their sketches, so each document uses only its rarest values:
    as many as leave too few others for a similar pair to share.  Common passages
-   rarely get among them.  Short lists give all their pairs.  In long lists every
-   document meets the leaders of its size, those with the most common values.
-3. The sketch of the union estimates each candidate's similarity, and those
-   clearly below the bound go.
-4. The rest is verified on full sets: first each document's best candidate,
-   then all candidates that still lie in different components.
-5. Leaders only save work.  In every long list whose documents are not all in one
-   component by now, all pairs from different components are compared by their
-   sketches, in blocks, and pass through steps 3 and 4 too.  Pairs within a
-   component would change nothing.
-
-Links are exact; texts are used whole.  A null text, or one without words, has
-no shingles and links with nothing.  Rows that repeat a document id count as
-one document for the result, with the sets of both.
+   rarely get among them.
+3. In each list, sketches are compared.  What the sketch of a union holds of both
+   sets is at most what their sketches have in common, so pairs with too little in
+   common go.  The others connect documents to clusters.
+4. Within each cluster the full sets are compared, and similar documents linked.
+
+Neither step writes pairs: ``alike`` compares inside tasks and sends out only what
+connects a group.  Links are exact; texts are used whole.  A null text, or one without
+words, has no shingles and links with nothing.  Rows that repeat a document id count
+as one document for the result, with the sets of both.
 """
 
 from __future__ import annotations
@@ -29,17 +25,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyflow.llm.alike import Rule, links_within
 from keyflow.llm.columns import free_name, written
 from keyflow.llm.components import components
 from keyflow.llm.shingles import shingle_sets
 from keyflow.session import configure
 
 KEPT = 64
-SHORT_LIST = 12
-BLOCK = 500
 # Percent.  Sketch estimates of a similarity of 0.8 vary by 5; six times that is left as room.
 ROOM = 30
 
@@ -60,152 +55,40 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def postings(classes: DataFrame, percent: int) -> DataFrame:
-    """(``value``, ``doc``, ``size`` of the value's list, ``common``, ``step``) of the values used for candidates."""
-    values = classes.select("doc", "n", F.explode("sketch").alias("value"))
-    lists = values.groupBy("value").agg(F.count("*").alias("size"))
+    """(``group``: a value used to find partners, ``doc``, ``weight``: how common the document's values are)."""
+    values = classes.select("doc", "n", F.explode("sketch").alias("group"))
+    lists = values.groupBy("group").agg(F.count("*").alias("size"))
     kept = F.least("n", F.lit(KEPT))
-    used = values.join(lists, "value").withColumns({
-        "rarity": F.row_number().over(Window.partitionBy("doc").orderBy("size", "value")),
-        "common": F.sum("size").over(Window.partitionBy("doc")) / kept,
-    }).filter((F.col("size") > 1) & (F.col("rarity") <= F.floor(kept * (100 - percent + ROOM) / 100) + 1))
-    # Similar sets differ in size by less than one step of this scale.
-    step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)))
-    return written(used.select("value", "doc", "size", "common", step.alias("step")), "postings")
-
-
-def candidates(used: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of short lists, and of documents with their leaders in long ones."""
-    members = used.filter(F.col("size") <= SHORT_LIST).groupBy("value").agg(
-        F.sort_array(F.collect_set("doc")).alias("docs"))
-    first = members.select("docs", F.posexplode("docs").alias("i", "a"))
-    short = first.select("a", F.explode(F.slice("docs", F.col("i") + 2, F.lit(SHORT_LIST))).alias("b"))
-
-    long = used.filter(F.col("size") > SHORT_LIST)
-    leaders = long.groupBy("value", "step").agg(
-        F.max_by("doc", F.struct("common", F.xxhash64("doc"))).alias("leader"))
-    reach = leaders.select("value", "leader", F.explode(F.array(
-        F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"))
-    led = long.join(reach, ["value", "step"]).filter("doc <> leader").select(
-        F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b"))
-    return short.union(led).distinct()
-
-
-def compare_block(table: pa.Table, percent: int) -> pa.Table:
-    """Pairs of a seeking and a sought document from different components that may be similar."""
-    seeks = table["seeks"].to_numpy()
-
-    def common(name: str) -> np.ndarray:
-        lists = table[name].combine_chunks()
-        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        _, code, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        again = count > 1
-        held = np.zeros((len(lists), np.count_nonzero(again)), np.float32)
-        keep = again[code]
-        held[owner[keep], (np.cumsum(again) - 1)[code[keep]]] = 1
-        return held[seeks] @ held[~seeks].T
-
-    def ends(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return values[seeks][:, None], values[~seeks][None, :]
-
-    n = ends(table["n"].to_numpy())
-    component = ends(table["component"].combine_chunks().dictionary_encode().indices.to_numpy())
-    least, most = np.minimum(*n), np.maximum(*n)
-    fits = ((component[0] != component[1]) & (100 * least >= percent * most)
-            & (100 * common("sketch") >= (percent - ROOM) * np.minimum(most, KEPT))
-            # A pair counts in the first list that it shares.
-            & (common("rarer") == 0))
-    a, b = np.nonzero(fits)
-    doc = table["doc"].combine_chunks()
-    return pa.table({"a": doc.take(pa.array(np.flatnonzero(seeks)[a])), "b": doc.take(pa.array(np.flatnonzero(~seeks)[b]))})
-
-
-def pairs_apart(used: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of long lists that may be similar and lie in different components.
-
-    In each list, the documents outside its largest component seek among all.
-    """
-    placed = used.filter(F.col("size") > SHORT_LIST).select("value", "size", "doc").join(
-        groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    largest = placed.groupBy("value", "component").agg(F.count("*").alias("members")).groupBy("value").agg(
-        F.max_by("component", F.struct("members", "component")).alias("largest"),
-        F.sum("members").alias("all"), F.max("members").alias("most")).filter("all > most")
-    blocks = [F.ceil(F.col(c) / BLOCK).cast("int") for c in ("seeking", "all")]
-    open_rows = written(placed.join(largest.withColumn("seeking", F.col("all") - F.col("most")), "value").select(
-        "value", "size", "doc", "component", (F.col("component") != F.col("largest")).alias("outside"),
-        blocks[0].alias("across"), blocks[1].alias("down")), "open")
-    docs = open_rows.select("doc").distinct()
-    orders = used.join(docs, "doc", "left_semi").groupBy("doc").agg(
-        F.collect_list(F.struct("size", "value")).alias("order"))
-    facts = classes.select("doc", "n", "sketch").join(orders, "doc")
+    return values.join(lists, "group").withColumns({
+        "rarity": F.row_number().over(Window.partitionBy("doc").orderBy("size", "group")),
+        "weight": F.sum("size").over(Window.partitionBy("doc")) / kept,
+    }).filter((F.col("size") > 1) & (F.col("rarity") <= F.floor(kept * (100 - percent + ROOM) / 100) + 1)).select(
+        "group", "doc", "weight")
 
-    def dealt(rows: DataFrame, seeks: bool) -> DataFrame:
-        own, other = ("across", "down") if seeks else ("down", "across")
-        return rows.withColumn(own, F.pmod(F.xxhash64("doc"), F.col(own)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).withColumn("seeks", F.lit(seeks))
 
-    here = F.struct("size", "value")
-    rows = open_rows.join(facts, "doc").withColumn(
-        "rarer", F.transform(F.filter("order", lambda o: o < here), lambda o: o["value"])).drop("order", "size")
-    kind = used.schema["doc"].dataType.simpleString()
-    found = dealt(rows.filter("outside"), True).unionByName(dealt(rows, False)).groupBy(
-        "value", "across", "down").applyInArrow(lambda t: compare_block(t, percent), f"a {kind}, b {kind}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def maybe_similar(percent: int) -> Rule:
+    """Whether two sets can be similar, by their sizes and the common values of their sketches."""
+    def rule(a: np.ndarray, b: np.ndarray, common: np.ndarray) -> np.ndarray:
+        most = np.maximum(a, b)
+        return (100 * np.minimum(a, b) >= percent * most) & (100 * common >= (percent - ROOM) * np.minimum(most, KEPT))
+    return rule
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Similarity seen in the ``KEPT`` smallest values of the union."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    return F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union)
+def similar(percent: int) -> Rule:
+    """Whether ``100 * intersection >= percent * union``."""
+    return lambda a, b, common: (100 + percent) * common.astype(np.int64) >= percent * (a + b)
 
 
-def verify(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets have ``100 * intersection >= percent * union``."""
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(``doc``, ``n``, ``held``) with all shingle hashes of every document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets([t or "" for t in batch.column(1).to_pylist()], shingle_words)
+            sets = list(shingle_sets([t or "" for t in batch.column(1).to_pylist()], shingle_words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc", "hashes"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    kind = docs.schema["doc"].dataType.simpleString()
-    wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
-    sets = written(docs.join(wanted, "doc", "left_semi").mapInArrow(full_sets, f"doc {kind}, hashes binary"), "sets")
-    joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return joined.select("a", "b", "left", "right").mapInArrow(compare, f"a {kind}, b {kind}")
-
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc", "n", "held"])
 
-def likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sizes and sketches allow the similarity, with its estimate as ``likeness``."""
-    left, right = (classes.select(F.col("doc").alias(end), F.col("n").alias(f"n_{end}"),
-                                  F.col("sketch").alias(f"sketch_{end}")) for end in "ab")
-    likely = pairs.join(left, "a").join(right, "b").filter(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select(
-        "a", "b", estimate(F.col("sketch_a"), F.col("sketch_b")).alias("likeness"))
-    return written(likely.filter(F.col("likeness") >= (percent - ROOM) / 100), "candidates")
-
-
-def between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different components."""
-    ends = [groups.select(F.col("id").alias(end), F.col("component").alias(f"in_{end}")) for end in "ab"]
-    return written(pairs.join(ends[0], "a", "left").join(ends[1], "b", "left").filter(
-        F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b"), "apart")
-
-
-def most_central(likely: DataFrame, percent: int) -> DataFrame:
-    """For every document the candidate that is most like all others: the middle of a group links most of it."""
-    both = likely.union(likely.select("b", "a", "likeness"))
-    weights = both.groupBy("a").agg(F.sum("likeness").alias("weight"))
-    order = F.struct(F.col("likeness") >= (percent - ROOM / 2) / 100, "weight")
-    chosen = both.join(weights, "a").groupBy("b").agg(F.max_by("a", order).alias("a"))
-    return chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return docs.mapInArrow(run, f"doc {docs.schema['doc'].dataType.simpleString()}, n long, held array<long>")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5,
@@ -219,26 +102,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = written(sketched.filter("n > 0").groupBy("digest").agg(
         F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes")
 
-    representatives = texts.join(classes.select("doc"), "doc", "left_semi")
-
-    def connect(first: DataFrame, likely: DataFrame, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """All links and their components, with those among ``likely`` that join components."""
-        found = written(verify(first, representatives, shingle_words, percent), "links")
-        links = links.union(found) if links else found
-        groups = components(links)
-        apart = between(likely.join(first, ["a", "b"], "left_anti"), groups)
-        if not apart.isEmpty():
-            links = links.union(written(verify(apart, representatives, shingle_words, percent), "links"))
-            groups = components(links)
-        return links, groups
-
-    used = postings(classes, percent)
-    likely = likely_pairs(candidates(used), classes, percent)
-    best = likely.groupBy("b").agg(F.max_by("a", "likeness").alias("a")).select("a", "b")
-    links, groups = connect(best, likely, None)
-    likely = likely_pairs(pairs_apart(used, classes, groups, percent), classes, percent)
-    if not likely.isEmpty():
-        links, groups = connect(written(most_central(likely, percent), "central"), likely, links)
+    used = written(postings(classes, percent), "postings")
+    sketch_facts = classes.select("doc", "n", F.col("sketch").alias("held"))
+    clusters = components(links_within(used, sketch_facts, maybe_similar(percent), percent))
+    weights = used.groupBy("doc").agg(F.first("weight").alias("weight"))
+    members = written(clusters.select(F.col("component").alias("group"), F.col("id").alias("doc")).join(
+        weights, "doc").select("group", "doc", "weight"), "clusters")
+    sets = written(full_sets(texts.join(members.select("doc"), "doc", "left_semi"), shingle_words), "sets")
+    groups = components(links_within(members, sets, similar(percent), percent))
 
     placed = classes.select("digest", "doc").join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component"))

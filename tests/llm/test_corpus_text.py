@@ -1,12 +1,14 @@
 """Corpus operators against plain Python on made-up texts with odd rows."""
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from keyflow.llm import fingerprints, near_duplicates, pii, quality, repeated_text
+from keyflow.llm import alike, fingerprints, near_duplicates, pii, quality, repeated_text
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -73,12 +75,20 @@ def components_of(spark, sets):
     return {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, shingle_words=1).collect()}
 
 
+@pytest.fixture(params=[2048, 50])
+def block_members(request, monkeypatch):
+    """Groups that fit into one task, and the same groups dealt into blocks."""
+    monkeypatch.setattr(alike, "BLOCK_MEMBERS", request.param)
+
+
+@pytest.mark.usefixtures("block_members")
 def test_long_lists_without_a_middle_lose_no_link(spark):
     # Each document is similar only to the one before and the one after it.
     windows = [set(range(20 * i, 20 * i + 300)) for i in range(280)]
     assert set(components_of(spark, windows).values()) == {0}
 
 
+@pytest.mark.usefixtures("block_members")
 def test_shortened_copies_stay_with_their_base(spark):
     # The copies lack other words each and are similar only to the base; 1.25 ** 30 lies between 697 and 820.
     rng = random.Random(3)
@@ -86,6 +96,33 @@ def test_shortened_copies_stay_with_their_base(spark):
     assert set(components_of(spark, [set(range(820)), *copies]).values()) == {0}
 
 
+@pytest.mark.usefixtures("block_members")
+def test_varied_copies_equal_brute_force(spark):
+    # Most copies are too unlike each other to be linked, and some also to their base.
+    rng = random.Random(8)
+    sets = [set(range(300))]
+    for i in range(400):
+        lost = set(rng.sample(range(300), rng.randint(9, 40)))
+        sets.append(set(range(300)) - lost | {1000 * i + 1000 + w for w in lost})
+    groups = {i: {i} for i in range(len(sets))}
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if groups[a] is not groups[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            groups[a] |= groups[b]
+            groups.update(dict.fromkeys(groups[b], groups[a]))
+    found = components_of(spark, sets)
+    assert found == {i: min(group) for i, group in groups.items()}
+    assert 50 < len(set(found.values())) < 400
+
+
+def test_common_values_of_many_columns(monkeypatch):
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 90, 60)) for _ in range(12)]
+    owner = np.repeat(np.arange(12), [len(s) for s in sets])
+    monkeypatch.setattr(alike, "COLUMNS", 7)
+    common = alike.common_values(owner, np.concatenate(sets), 12)
+    assert common.tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
 def test_rows_that_repeat_key_and_text_stay_once(spark):
     rows = [(1, "alpha beta gamma delta river stone"), (1, "alpha beta gamma delta river stone"),
             (1, "quiet early green house north light"), (2, "paper cloud water stone river delta")]
