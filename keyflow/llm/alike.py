@@ -23,7 +23,7 @@ from keyflow.llm.columns import written
 from keyflow.llm.components import components
 
 BLOCK_MEMBERS = 2048
-BLOCK_VALUES = 4_000_000
+BLOCK_VALUES = 2_000_000
 COLUMNS = 4096
 
 # Whether two members belong together, from their sizes and their number of common values (all arrays).
@@ -61,7 +61,10 @@ def connected_parts(linked: np.ndarray) -> np.ndarray:
 
 
 def stars(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links within the blocks of rows (``block``, ``doc``, ``n``, ``held``) that are sorted by block."""
+    """Links within the blocks of rows (``block``, ``doc``, ``n``, ``held``) that are sorted by block and document.
+
+    Each star has its smallest document in the middle, so groups with the same members give the same links.
+    """
     def links(table: pa.Table, last: bool) -> tuple[pa.RecordBatch, int]:
         """Links of the table's blocks, but for the last one if more rows may follow; and where that begins."""
         block, n = table["block"].to_numpy(), table["n"].to_numpy()
@@ -110,7 +113,7 @@ def links_within(members: DataFrame, facts: DataFrame, rule: Rule, percent: int)
 
     def compare(rows: DataFrame, *block: str) -> DataFrame:
         blocks = rows.select(F.xxhash64(*block).alias("block"), "doc").join(facts, "doc").select("block", "doc", "n", "held")
-        return written(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(
+        return written(blocks.repartition("block").sortWithinPartitions("block", "doc").mapInArrow(
             stars(rule), f"a {kind}, b {kind}"), "alike")
 
     sized = members.join(facts.select("doc", "n", F.size("held").alias("values")), "doc")
@@ -133,9 +136,9 @@ def links_within(members: DataFrame, facts: DataFrame, rule: Rule, percent: int)
         F.max_by("doc", F.struct("weight", F.xxhash64("doc"))).alias("doc"), F.first("parts").alias("parts"))
     first = large.select("group", "doc", dealt("parts").alias("part")).union(
         leaders.select("group", "doc", every("parts").alias("part"))).distinct()
-    links = links.union(compare(first, "group", "part"))
+    within = compare(first, "group", "part")
 
-    placed = large.select("group", "doc", "parts").join(components(links).withColumnRenamed("id", "doc"), "doc", "left").withColumn(
+    placed = large.select("group", "doc", "parts").join(components(within).withColumnRenamed("id", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc"))
     largest = placed.groupBy("group", "component").agg(F.count("*").alias("held")).groupBy("group").agg(
         F.max_by("component", F.struct("held", "component")).alias("largest"),
@@ -144,4 +147,4 @@ def links_within(members: DataFrame, facts: DataFrame, rule: Rule, percent: int)
         "across", F.ceil(F.col("outside") / BLOCK_MEMBERS).cast("int")), "outside")
     seeking = rows.filter("component <> largest").select("group", "doc", dealt("across").alias("i"), every("parts").alias("j"))
     sought = rows.select("group", "doc", every("across").alias("i"), dealt("parts").alias("j"))
-    return links.union(compare(seeking.union(sought).distinct(), "group", "i", "j"))
+    return links.union(within).union(compare(seeking.union(sought).distinct(), "group", "i", "j"))
