@@ -12,6 +12,7 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 # Row kinds of the feeding fold's input, in the order they apply on ties:
@@ -24,6 +25,7 @@ KIND_INVALID = 2  # passed on by the streaming jobs, never decided
 ACCEPTED = "accepted"
 OVER_CAPACITY = "over_capacity"
 NO_MEMBER = "no_member"
+STATUSES = [ACCEPTED, OVER_CAPACITY, NO_MEMBER]
 
 DECISION_SCHEMA = pa.schema([
     ("seq", pa.int64()),
@@ -57,42 +59,113 @@ def encoded_id(animal: int) -> bytes:
     return bytes(out)
 
 
-class _Zoo:
-    """State of one zoo: member caps and fills, and its members in member order.
+class Zoo:
+    """Caps and fills of one zoo's members, of which the first gets every parcel.
 
-    Member order is by id, or with ``encoded=True`` by the ids' encoded bytes
+    Members are in order of their ids, or with ``encoded`` of the ids' encoded bytes
     (so 128, encoded ``80 02``, comes before 65, encoded ``82 01``).
     """
 
-    __slots__ = ("caps", "fills", "ids", "rejections", "key")
-
     def __init__(self, encoded: bool = False) -> None:
+        self.place = encoded_id if encoded else int
         self.caps: dict[int, int] = {}
         self.fills: dict[int, int] = {}
-        self.ids: list[int] = []
-        self.rejections: dict[int, int] = {}
-        self.key = encoded_id if encoded else None
+        self.refused: dict[int, int] = {}
+        self.first: int | None = None
 
     def set_cap(self, animal: int, cap: int) -> None:
-        if animal not in self.caps:
-            bisect.insort(self.ids, animal, key=self.key)
+        if self.first is None or self.place(animal) < self.place(self.first):
+            self.first = animal
         self.caps[animal] = cap
 
-    def first(self, amount: int) -> tuple[int, int] | None:
-        """Offer the parcel to the lowest-id member only."""
-        if not self.ids:
-            return None
-        animal = self.ids[0]
-        return animal, self.fills.get(animal, 0) + amount
+    def feed(self, amounts: np.ndarray, out: dict[str, np.ndarray]) -> None:
+        """Decide parcels that arrive one after the other, and note the decisions in ``out``."""
+        if self.first is None:
+            out["status"][:] = STATUSES.index(NO_MEMBER)
+            return
+        animal = self.first
+        fill = self.fills.get(animal, 0)
+        accepted = accepted_parcels(amounts, self.caps[animal] - fill)
+        if accepted:
+            out["animal_id"][accepted] = animal
+            out["fill"][accepted] = fill + np.cumsum(amounts[accepted])
+            out["status"][accepted] = STATUSES.index(ACCEPTED)
+            self.fills[animal] = int(out["fill"][accepted[-1]])
+        refused = np.cumsum(out["status"] != STATUSES.index(ACCEPTED))
+        out["offered_id"][:] = animal
+        out["offered"][:] = True
+        out["prior_rejections"][0] = before = self.refused.get(animal, 0)
+        out["prior_rejections"][1:] = before + refused[:-1]
+        self.refused[animal] = before + int(refused[-1])
+
+
+def accepted_parcels(amounts: np.ndarray, room: int) -> list[int]:
+    """Places of the amounts that fit into the room left by those accepted before them.
+
+    Refused amounts are skipped in windows that double, so they cost no step each.
+    """
+    accepted, at, width = [], 0, 16
+    while at < len(amounts):
+        fits = amounts[at:at + width] <= room
+        hit = int(fits.argmax())
+        if fits[hit]:
+            accepted.append(at + hit)
+            room -= int(amounts[at + hit])
+            at, width = at + hit + 1, 16
+        else:
+            at, width = at + width, 2 * width
+    return accepted
+
+
+class FirstFitZoo(Zoo):
+    """A zoo where a parcel goes to the first member with room for it.
+
+    Members are kept in order in short runs, each with the largest room in it, so
+    a search looks into one run only.
+    """
+
+    RUN = 64
 
-    def first_fit(self, amount: int) -> tuple[int, int] | None:
-        """Offer the parcel to each member in id order until one has room."""
-        fills, caps = self.fills, self.caps
-        for animal in self.ids:
-            total = fills.get(animal, 0) + amount
-            if total <= caps[animal]:
-                return animal, total
-        return None
+    def __init__(self, encoded: bool = False) -> None:
+        super().__init__(encoded)
+        self.runs: list[list[int]] = []
+        self.starts: list = []
+        self.rooms: list[int] = []
+
+    def room(self, animal: int) -> int:
+        return self.caps[animal] - self.fills.get(animal, 0)
+
+    def measure(self, i: int) -> None:
+        self.rooms[i] = max(map(self.room, self.runs[i]))
+
+    def set_cap(self, animal: int, cap: int) -> None:
+        place = self.place(animal)
+        i = max(bisect.bisect_right(self.starts, place) - 1, 0)
+        if not self.runs:
+            self.runs, self.starts, self.rooms = [[]], [place], [0]
+        if animal not in self.caps:
+            bisect.insort(self.runs[i], animal, key=self.place)
+        super().set_cap(animal, cap)
+        if len(self.runs[i]) > 2 * self.RUN:
+            self.runs[i:i + 1] = self.runs[i][:self.RUN], self.runs[i][self.RUN:]
+            self.starts.insert(i + 1, self.place(self.runs[i + 1][0]))
+            self.rooms.insert(i + 1, 0)
+            self.measure(i + 1)
+        self.starts[i] = self.place(self.runs[i][0])
+        self.measure(i)
+
+    def feed(self, amounts: np.ndarray, out: dict[str, np.ndarray]) -> None:
+        if not self.caps:
+            out["status"][:] = STATUSES.index(NO_MEMBER)
+            return
+        for at, amount in enumerate(amounts.tolist()):
+            i = next((i for i, room in enumerate(self.rooms) if amount <= room), None)
+            if i is not None:
+                animal = next(a for a in self.runs[i] if amount <= self.room(a))
+                self.fills[animal] = self.fills.get(animal, 0) + amount
+                self.measure(i)
+                out["animal_id"][at], out["fill"][at] = animal, self.fills[animal]
+                out["status"][at] = STATUSES.index(ACCEPTED)
 
 
 def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first",
@@ -105,73 +178,48 @@ def allocate_batches(batches: Iterator[pa.RecordBatch], strategy: str = "first",
     creates the key; a parcel row is decided against the zoo's keys created
     so far.  ``seq`` and ``part`` identify a record and pass through to the
     decision; rows repeating the previous row's (zoo_id, seq, part, kind) are
-    redelivered copies and are skipped.
+    redelivered copies and are skipped.  Parcels between two changes of their
+    zoo are decided together.
     """
-    first_fit = strategy == "first_fit"
-    zoo = None
-    state = _Zoo(encoded)
-    last = None
+    new_zoo = FirstFitZoo if strategy == "first_fit" else Zoo
+    zoo_id, state, last = None, new_zoo(encoded), None
     for batch in batches:
-        cols = batch.select(["zoo_id", "seq", "kind", "part", "animal_id", "cap", "fill", "food_id",
-                             "calories"]).to_pydict()
-        zoos, seqs, kinds, parts = cols["zoo_id"], cols["seq"], cols["kind"], cols["part"]
-        animals, caps, seeds = cols["animal_id"], cols["cap"], cols["fill"]
-        foods, amounts = cols["food_id"], cols["calories"]
-        times = batch.column("ts")
-        keep = []
-        out_seq, out_part, out_food, out_zoo, out_amount = [], [], [], [], []
-        out_animal, out_fill, out_status = [], [], []
-        out_offered, out_prior = [], []
-        for i in range(len(seqs)):
-            z, s, k = zoos[i], seqs[i], kinds[i]
-            if z != zoo:
-                zoo, state, last = z, _Zoo(encoded), None
-            if k != KIND_SEED:
-                ident = (s, parts[i], k)
-                if ident == last:
-                    continue
-                last = ident
-            if k == KIND_SEED:
-                state.fills[animals[i]] = seeds[i]
-            elif k == KIND_MEMBER:
-                state.set_cap(animals[i], caps[i])
+        if not batch.num_rows:
+            continue
+        record = np.stack([batch.column(name).cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)
+                           for name in ("zoo_id", "seq", "part", "kind")], axis=1)
+        before = np.concatenate([record[:1] - 1 if last is None else last[None], record[:-1]])
+        last = record[-1]
+        keep = (record != before).any(axis=1) | (record[:, 3] == KIND_SEED)
+        batch, record = batch.filter(pa.array(keep)), record[keep]
+        zoos, kinds = record[:, 0], record[:, 3]
+        animals, caps, seeds, amounts = (batch.column(name).fill_null(0).to_numpy(zero_copy_only=False)
+                                         for name in ("animal_id", "cap", "fill", "calories"))
+        rows = len(zoos)
+        out = {"animal_id": np.full(rows, -1), "fill": np.zeros(rows, np.int64),
+               "status": np.full(rows, STATUSES.index(OVER_CAPACITY), np.int8), "offered_id": np.zeros(rows, np.int64),
+               "prior_rejections": np.zeros(rows, np.int64), "offered": np.zeros(rows, bool)}
+        # Every change stands alone; parcels of one zoo up to the next change form a run.
+        change = kinds != KIND_PARCEL
+        starts = np.ones(rows, bool)
+        starts[1:] = change[1:] | change[:-1] | (zoos[1:] != zoos[:-1])
+        starts = np.flatnonzero(starts).tolist()
+        for begin, end in zip(starts, [*starts[1:], rows]):
+            if zoos[begin] != zoo_id:
+                zoo_id, state = zoos[begin], new_zoo(encoded)
+            if kinds[begin] == KIND_SEED:
+                state.fills[int(animals[begin])] = int(seeds[begin])
+            elif kinds[begin] == KIND_MEMBER:
+                state.set_cap(int(animals[begin]), int(caps[begin]))
             else:
-                amount = amounts[i]
-                pick = state.first_fit(amount) if first_fit else state.first(amount)
-                out_seq.append(s)
-                keep.append(i)
-                out_part.append(parts[i])
-                out_food.append(foods[i])
-                out_zoo.append(z)
-                out_amount.append(amount)
-                offered = None if first_fit or not state.ids else state.ids[0]
-                out_offered.append(offered)
-                out_prior.append(state.rejections.get(offered, 0) if offered is not None else None)
-                if pick is None and not state.ids:
-                    out_animal.append(-1)
-                    out_fill.append(0)
-                    out_status.append(NO_MEMBER)
-                elif pick is not None and pick[1] <= state.caps[pick[0]]:
-                    state.fills[pick[0]] = pick[1]
-                    out_animal.append(pick[0])
-                    out_fill.append(pick[1])
-                    out_status.append(ACCEPTED)
-                else:
-                    out_animal.append(-1)
-                    out_fill.append(0)
-                    out_status.append(OVER_CAPACITY)
-                    if offered is not None:
-                        state.rejections[offered] = state.rejections.get(offered, 0) + 1
-        if out_seq:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_seq, pa.int64()), pa.array(out_part, pa.int32()),
-                 times.take(pa.array(keep, pa.int64())).cast(pa.timestamp("us", tz="UTC")),
-                 pa.array(out_food, pa.int64()),
-                 pa.array(out_zoo, pa.int64()), pa.array(out_amount, pa.int64()),
-                 pa.array(out_animal, pa.int64()), pa.array(out_fill, pa.int64()),
-                 pa.array(out_status, pa.string()), pa.array(out_offered, pa.int64()),
-                 pa.array(out_prior, pa.int64())],
-                schema=DECISION_SCHEMA)
+                state.feed(amounts[begin:end], {name: column[begin:end] for name, column in out.items()})
+        parcels = pa.array(~change)
+        decided = {**{name: batch.column(name) for name in ("seq", "part", "ts", "food_id", "zoo_id", "calories")},
+                   "animal_id": pa.array(out["animal_id"]), "fill": pa.array(out["fill"]),
+                   "status": pa.array(STATUSES).take(pa.array(out["status"])),
+                   **{name: pa.array(out[name], mask=~out["offered"]) for name in ("offered_id", "prior_rejections")}}
+        yield pa.RecordBatch.from_arrays([decided[f.name].cast(f.type) for f in DECISION_SCHEMA],
+                                         schema=DECISION_SCHEMA).filter(parcels)
 
 
 def allocate_first(batches):
