@@ -10,6 +10,7 @@ being gathered in memory.  They are used with ``DataFrame.mapInArrow``.
 from __future__ import annotations
 
 import bisect
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -238,6 +239,30 @@ def allocate_first_fit_encoded(batches):
     return allocate_batches(batches, "first_fit", encoded=True)
 
 
+class TopValues:
+    """Values that can be removed again, with the highest and its count at hand."""
+
+    def __init__(self) -> None:
+        self.counts: dict[int, int] = {}
+        self.heap: list[int] = []
+
+    def add(self, value: int) -> TopValues:
+        if value not in self.counts:
+            heapq.heappush(self.heap, -value)
+        self.counts[value] = self.counts.get(value, 0) + 1
+        return self
+
+    def remove(self, value: int) -> TopValues:
+        self.counts[value] -= 1
+        # A value without count stays until it comes to the top, or counts again.
+        while self.heap and not self.counts[-self.heap[0]]:
+            del self.counts[-heapq.heappop(self.heap)]
+        return self
+
+    def top(self) -> tuple[int | None, int]:
+        return (-self.heap[0], self.counts[-self.heap[0]]) if self.heap else (None, 0)
+
+
 def capped_sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Capped running sum over a partition sorted by (key, order).
 

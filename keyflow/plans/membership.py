@@ -21,9 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions import avro
+from keyflow.functions import avro, folds
 from keyflow.operators import changelog as cl
 from keyflow.operators.lookup import sets_at_points
+from keyflow.operators.retraction import retracting_aggregate
 from keyflow.operators.scan import default_blocks, order_bounds, running_aggregate, running_total
 from keyflow.plans import inputs
 from keyflow.session import output_dir
@@ -145,6 +146,15 @@ def zoo_capacity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda total: total - F.col("max_calories"), "total_max_calories", seq_bounds(spark, data_dir))
 
 
+def zoo_top_cap_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest cap among each zoo's members after every membership change, and how many have it."""
+    return retracting_aggregate(
+        deltas(kept_with_current(valid_animal_changes(spark, data_dir))), "zoo_id", ["seq", "step"],
+        initial=folds.TopValues, add=lambda caps, row: caps.add(row["max_calories"]),
+        subtract=lambda caps, row: caps.remove(row["max_calories"]), result=folds.TopValues.top,
+        output="top_max_calories long, top_animals long")
+
+
 def _blocks(df: DataFrame) -> int:
     return default_blocks(df)
 

@@ -101,6 +101,13 @@ SELECT seq, step, zoo_id, sum(op * max_calories) OVER (
 FROM d
 """
 
+ZOO_TOP_CAP_TIMELINE_SQL = f"""
+SELECT seq, step, zoo_id, list_max(caps) AS top_max_calories,
+       len(list_filter(caps, lambda cap: cap = list_max(caps)))::BIGINT AS top_animals
+FROM (SELECT seq, step, zoo_id, list_transform(members, lambda m: m.max_calories) AS caps
+      FROM ({ZOO_MEMBERSHIP_HISTORY_SQL}))
+"""
+
 EMPTIED_ZOOS_SQL = f"""WITH {VALID},
 t AS (
   SELECT seq, step, zoo_id,
@@ -161,6 +168,7 @@ MEMBERSHIP_SQL = {
     "zoo_membership_as_of": ZOO_MEMBERSHIP_AS_OF_SQL,
     "zoo_size_timeline": ZOO_SIZE_TIMELINE_SQL,
     "zoo_capacity_timeline": ZOO_CAPACITY_TIMELINE_SQL,
+    "zoo_top_cap_timeline": ZOO_TOP_CAP_TIMELINE_SQL,
     "emptied_zoos": EMPTIED_ZOOS_SQL,
     "changelog_quality_report": CHANGELOG_QUALITY_REPORT_SQL,
     "animal_moves": ANIMAL_MOVES_SQL,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import avro
 from keyflow.operators import changelog as cl
+from keyflow.operators.retraction import retracting_aggregate
 from keyflow.operators import records
 from keyflow.sources.sinks import fan_out, write_records
 
@@ -87,3 +88,14 @@ def test_merges_are_idempotent(spark, sf001):
     whole = tables.current_animals_of(flat)
     assert merged.exceptAll(again).count() == 0 and again.exceptAll(merged).count() == 0
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+
+
+def test_retracting_aggregate_takes_any_state(spark):
+    """A median, which no removal can be undone from, over state that the caller keeps as a sorted list."""
+    deltas = spark.createDataFrame([(1, 1, 7, 5), (2, 1, 7, 1), (3, 1, 7, 9), (4, -1, 7, 5), (5, 1, 8, 2), (6, -1, 8, 2)],
+                                   "seq long, op int, zoo_id long, cap long")
+    rows = retracting_aggregate(
+        deltas, "zoo_id", ["seq"], initial=tuple, add=lambda caps, row: tuple(sorted([*caps, row["cap"]])),
+        subtract=lambda caps, row: caps[:caps.index(row["cap"])] + caps[caps.index(row["cap"]) + 1:],
+        result=lambda caps: (caps[len(caps) // 2] if caps else None,), output="median long").collect()
+    assert sorted(map(tuple, rows)) == [(1, 7, 5), (2, 7, 5), (3, 7, 5), (4, 7, 9), (5, 8, 2), (6, 8, None)]

@@ -29,6 +29,7 @@ QUERIES = {
     "zoo_membership_as_of": membership.zoo_membership_as_of,
     "zoo_size_timeline": membership.zoo_size_timeline,
     "zoo_capacity_timeline": membership.zoo_capacity_timeline,
+    "zoo_top_cap_timeline": membership.zoo_top_cap_timeline,
     "emptied_zoos": membership.emptied_zoos,
     "current_animals": tables.current_animals,
     "upsert_animal_table": tables.upsert_animal_table,
