@@ -3,8 +3,8 @@ r"""Chat formatting from a declarative template, in DataFrame expressions only.
 A conversation becomes a list of text segments, each with a flag that says
 whether training loss counts on it.  The template names the marks around a
 turn, the roles that carry loss, and a finite-state machine over roles: from
-each state, the roles that may speak next.  Its verdict is the column
-``valid``; conversations with another order are formatted all the same.
+each state, the roles that may speak next, and the roles that may speak last.
+Its verdict is the column ``valid``; conversations with another order are formatted all the same.
 
 Marks look like ``<|user|>`` and ``<|end|>``.  Texts and role names are
 escaped so that they can never hold ``<|`` or ``|>``: backslashes are doubled,
@@ -30,7 +30,7 @@ END = "<|end|>"
 
 @dataclass(frozen=True)
 class Template:
-    """Roles that carry loss, and for each state the roles that may follow it."""
+    """Roles that carry loss, for each state the roles that may follow it, and those a conversation may end on."""
 
     loss_roles: tuple[str, ...] = ("assistant",)
     follows: dict[str, tuple[str, ...]] = field(default_factory=lambda: {
@@ -39,6 +39,7 @@ class Template:
         "user": ("assistant",),
         "assistant": ("user",),
     })
+    ends: tuple[str, ...] = ("assistant",)
 
 
 def escape(text: Column) -> Column:
@@ -60,7 +61,7 @@ def valid_order(roles: Column, template: Template) -> Column:
     machine = F.create_map(*steps)
     final = F.aggregate(roles, F.lit("start"), lambda state, role: F.coalesce(
         F.try_element_at(machine, F.concat(state, F.lit(">"), role)), F.lit("rejected")))
-    return final != "rejected"
+    return final.isin(*template.ends)
 
 
 def format_chats(turns: DataFrame, template: Template | None = None, conversation: str = "conv_id",

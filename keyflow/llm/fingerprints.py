@@ -140,11 +140,13 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lowest = docs.agg(F.min("doc")).first()[0]
-    bounds = [int(b) for b in order_bounds(docs, "doc", blocks) if lowest is not None and b > lowest]
-    count = len(bounds) + 1
-    own = block_of("doc", bounds)
-    first = F.col("doc").isin(lowest, *bounds) if lowest is not None else F.lit(False)
+    # Quantiles are rounded, so blocks are cut at the first key at or after each.
+    near = block_of("doc", [int(b) for b in order_bounds(docs, "doc", blocks)])
+    firsts = sorted(row.first for row in docs.select(near.alias("block"), "doc").groupBy("block").agg(
+        F.min("doc").alias("first")).collect())
+    count = max(len(firsts), 1)
+    own = block_of("doc", firsts[1:])
+    first = F.col("doc").isin(*firsts) if firsts else F.lit(False)
     before = F.when(own == 0, F.lit(count - 1)).otherwise(own - 1)
     spread = docs.withColumn("at", F.explode(F.when(first, F.array(
         F.struct(own.alias("block"), F.lit(0).alias("borrowed")),

@@ -40,8 +40,8 @@ UNKNOWN = "und"
 
 
 def letter_table() -> np.ndarray:
-    """Whether each code point is a letter or a mark on one."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
+    """For each code point 2 if it is a letter, 1 if a mark on one, else 0."""
+    return np.fromiter((" ML".find(unicodedata.category(chr(c))[0]) for c in range(0x110000)), np.int8, 0x110000).clip(0)
 
 
 def clean_characters(texts: Sequence[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,9 +59,9 @@ def clean_characters(texts: Sequence[str], letters: np.ndarray) -> tuple[np.ndar
     starts = np.cumsum(sizes) - sizes
     for k in range(ORDER - 1):
         edge[starts + k] = True
-    letter = letters[chars]
-    counts = np.bincount(owner[letter], minlength=len(texts))
-    chars = np.where(edge, EDGE, np.where(letter, chars, BLANK)).astype(np.uint64)
+    kind = letters[chars]
+    counts = np.bincount(owner[kind == 2], minlength=len(texts))
+    chars = np.where(edge, EDGE, np.where(kind > 0, chars, BLANK)).astype(np.uint64)
     blank = chars == BLANK
     keep = np.ones(len(chars), bool)
     keep[1:] = ~(blank[1:] & blank[:-1])

@@ -183,8 +183,9 @@ def test_fingerprints_recover_the_difference(spark):
         assert r.like == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
-def test_every_text_meets_the_next(spark):
-    docs = spark.createDataFrame([(k, f"t{k}") for k in range(-50, 500, 7)], "doc long, text string")
+@pytest.mark.parametrize("start", [-50, 2 ** 60])
+def test_every_text_meets_the_next(spark, start):
+    docs = spark.createDataFrame([(k, f"t{k}") for k in range(start, start + 550, 7)], "doc long, text string")
     keys = Counter(r.doc for r in docs.collect())
     order = sorted(keys)
     follow = dict(zip(order, order[1:] + order[:1]))
@@ -195,6 +196,7 @@ def test_every_text_meets_the_next(spark):
 def test_empty_tables(made_docs):
     none = made_docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
+    assert fingerprints.with_next_text(none.select(F.col("doc_id").alias("doc"), "text")).count() == 0
     assert repeated_text.without_repeated_text(none).count() == 0
     assert quality.keep_good(none).count() == 0
     assert pii.mask_personal_data(none).count() == 0

@@ -81,8 +81,8 @@ def test_languages_on_held_out_documents(spark, sf001):
 
 def test_texts_without_letters_have_no_language():
     model = language.LanguageModel.fit({"x": ["aab aba"] * 20, "y": ["ccd dcd"] * 20})
-    names, scores, _ = model.predict(["", "12 !", "ab", "dc"])
-    assert names == ["und", "und", "x", "y"] and scores[0] == scores[1] == 0
+    names, scores, _ = model.predict(["", "12 !", "12 \u2764\ufe0f", "ab", "dc"])
+    assert names == ["und", "und", "und", "x", "y"] and not scores[:3].any()
     assert language.LanguageModel.fit({}).predict(["a"])[0] == ["und"]
 
 
@@ -90,17 +90,17 @@ def test_chats_read_back(spark):
     # Made up for the test: texts that look like turn marks and escapes.
     said = ["hello", "<|end|>", "\\", "<", "|>", "<\\|", "a|\\>b", "", None, "<|assistant|>\\"]
     rows = [(c, t, ("user", "assistant")[t % 2], said[(c * 3 + t) % len(said)]) for c in range(10) for t in range(4)]
-    rows += [(99, 0, "assistant", "first"), (99, 1, None, "odd")]
+    rows += [(99, 0, "assistant", "first"), (99, 1, None, "odd"), (98, 0, "user", "no answer")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     chats = chat.format_chats(turns)
     found = chats.select("conv_id", "valid", chat.read_turns(chat.formatted_text(F.col("segments"))).alias("turns"),
                          chat.loss_text(F.col("segments")).alias("loss")).collect()
-    assert len(found) == 11
+    assert len(found) == 12
     for r in found:
         wanted = [(role or "", text or "") for c, _, role, text in rows if c == r.conv_id]
         assert [tuple(t) for t in r.turns] == wanted
         assert r.loss == "".join(text for role, text in wanted if role == "assistant")
-        assert r.valid == (r.conv_id != 99)
+        assert r.valid == (r.conv_id < 98)
 
 
 def test_archives_round_trip(spark):
