@@ -62,13 +62,13 @@ def table(values: Column, slots: Column) -> Column:
     """Cells of (count, digests) for an array of distinct digests."""
     empty = F.struct(F.lit(0).alias("count"), F.lit(0).cast("long").alias("mixed"))
 
-    def cells(placed: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), 3 * slots - 1), lambda i: F.aggregate(
-            F.filter(placed, lambda p: _lies_in(p, i)), empty,
+    def cells(placed: Column, part: int) -> Column:
+        return F.transform(F.sequence(part * slots, (part + 1) * slots - 1), lambda i: F.aggregate(
+            F.filter(placed, lambda p: p[f"in{part}"] == i), empty,
             lambda cell, p: F.struct((cell["count"] + 1).alias("count"),
                                      cell["mixed"].bitwiseXOR(p["digest"]).alias("mixed"))))
 
-    return let(_placed(values, slots), cells)
+    return let(_placed(values, slots), lambda placed: F.flatten(F.array(*[cells(placed, part) for part in range(3)])))
 
 
 def subtract(left: Column, right: Column) -> Column:
