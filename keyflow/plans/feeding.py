@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import changelog as cl
 from keyflow.operators.allocation import DECISION_COLUMNS, allocate, capped_running_sum
+from keyflow.operators.lookup import asof_join
 from keyflow.plans import inputs
 from keyflow.session import output_dir
 from keyflow.sources.sinks import write_records
@@ -288,3 +289,19 @@ def event_time_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival.join(replay, "seq").filter(
         (F.col("arrival_status") != F.col("replay_status"))
         | (F.col("arrival_animal_id") != F.col("replay_animal_id")))
+
+
+def parcels_fed_to_departed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted parcels whose animal had been deleted or had moved to another zoo by then.
+
+    The feeder never removes an animal from a zoo, so such animals go on eating
+    there.  ``current_zoo_id`` is the zoo the animal was in, null if in none.
+    """
+    kept = cl.kept_changes(cl.valid_changes(inputs.animal_changes(spark, data_dir)))
+    stays = cl.version_intervals(kept).select(
+        "animal_id", F.col("seq").alias("valid_from"), "valid_to", F.col("zoo_id").alias("current_zoo_id"))
+    fed = feeding_decisions(spark, data_dir).filter(F.col("status") == "accepted").select(
+        "seq", "zoo_id", "animal_id", "calories", "fill")
+    placed = asof_join(fed, stays, ["animal_id"], F.col("ev.seq"))
+    return placed.filter(~F.col("current_zoo_id").eqNullSafe(F.col("zoo_id"))).select(
+        "seq", "zoo_id", "animal_id", "calories", "fill", "current_zoo_id")

@@ -192,7 +192,18 @@ SELECT zoo_id, count(*) AS accepted,
 FROM decisions WHERE status = 'accepted' GROUP BY zoo_id
 """
 
+PARCELS_FED_TO_DEPARTED_SQL = f"""{FEED},
+c AS (
+  SELECT DISTINCT seq, animal_id, value.zoo_id AS zoo_id FROM animal_changes
+  WHERE value IS NULL OR value.animal_id = animal_id
+)
+SELECT d.seq, d.zoo_id, d.animal_id, d.calories, d.fill, c.zoo_id AS current_zoo_id
+FROM decisions d ASOF LEFT JOIN c ON d.animal_id = c.animal_id AND d.seq >= c.seq
+WHERE d.status = 'accepted' AND c.zoo_id IS DISTINCT FROM d.zoo_id
+"""
+
 FEEDING_SQL = {
+    "parcels_fed_to_departed": PARCELS_FED_TO_DEPARTED_SQL,
     "feed_parcels": FEED_PARCELS_SQL,
     "animal_status_updates": ANIMAL_STATUS_UPDATES_SQL,
     "feed_parcels_seeded": FEED_PARCELS_SEEDED_SQL,

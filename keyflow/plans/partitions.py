@@ -1,4 +1,4 @@
-"""Routing by the zoo partitioner: assignments, load per partition, co-partitioned layout."""
+"""Routing by the zoo partitioner: assignments, load per partition, co-partitioned layout, feeding by partition."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.partitioner import with_partition
 from keyflow.operators import changelog as cl
+from keyflow.operators.allocation import DECISION_COLUMNS, allocate
 from keyflow.plans import inputs
 from keyflow.session import output_dir
 from keyflow.sources.sinks import write_records
-from keyflow.sources.tables import read_records
+from keyflow.sources.tables import SCHEMAS, read_records
 
 
 def zoo_partition_assignment(spark: SparkSession, data_dir: str, counts: tuple[int, ...] = (8, 32)) -> DataFrame:
@@ -75,3 +76,36 @@ def co_partition_by_zoo(spark: SparkSession, data_dir: str, n: int = 8) -> DataF
     c = spark.read.schema("partition int").parquet(paths["changes"]).select(
         "partition", F.lit(0).alias("parcel_rows"), F.lit(1).alias("change_rows"))
     return _every_partition(spark, n, p.unionByName(c), ["parcel_rows", "change_rows"])
+
+
+def feed_partitions(spark: SparkSession, paths: dict[str, str], partition: int | None = None) -> DataFrame:
+    """Decide the parcels of a layout that ``co_partition`` wrote, or of one ``partition`` of it.
+
+    Only the folders of that partition are read.  A zoo lies in one partition, so
+    its decisions are the same whether it runs alone or with all others.
+    """
+    def rows(name: str, table: str) -> DataFrame:
+        schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[table]] + ["partition int"])
+        df = spark.read.schema(schema).parquet(paths[name])
+        return df if partition is None else df.filter(F.col("partition") == partition)
+
+    changes = cl.flatten_changes(rows("changes", "animal_changes"))
+    members = changes.select("seq", F.col("partition").alias("part"), "zoo_id",
+                             F.col("value_animal_id").alias("animal_id"), "max_calories")
+    parcels = inputs.valid_parcels(rows("parcels", "food_parcels")).withColumnRenamed("partition", "part")
+    return allocate(members, parcels).select(F.col("part").alias("partition"), *DECISION_COLUMNS)
+
+
+def feed_by_partition(spark: SparkSession, data_dir: str, n: int = 8, out: str | None = None) -> DataFrame:
+    """Lay out members and parcels by partition under ``out``, then feed from that layout.
+
+    Writes ``parcels``, ``changes``, ``decisions`` and ``quarantine`` (invalid parcels with
+    the reason).  ``feed_partitions`` runs one partition of the layout again.
+    """
+    out = out or output_dir(spark, "partition-feeding")
+    parcels = inputs.food_parcels(spark, data_dir)
+    paths = co_partition(parcels, read_records(spark, data_dir, "animal_changes"), n, out)
+    write_records(inputs.parcel_quarantine(parcels).dropDuplicates(["seq"]), f"{out}/quarantine")
+    decisions = feed_partitions(spark, paths)
+    write_records(decisions, f"{out}/decisions")
+    return spark.read.schema(decisions.schema).parquet(f"{out}/decisions")

@@ -271,3 +271,37 @@ def fill_state_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_topic_final_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last fill per (zoo, animal) on the animal-status topic, to check a run's status output."""
     return _last_fill(_keyed_fill_records(decoded_wire(spark, data_dir), "animal-status"))
+
+
+def unmatched_outputs(decoded: DataFrame) -> DataFrame:
+    """Decisions and statuses that don't pair up: the counts of both per (zoo, animal, fill) where they differ.
+
+    An accepted parcel gives one decision and one status, so a record that was
+    lost or published twice leaves unequal counts.  Rejected parcels have no status.
+    """
+    ok = F.col("value_status") == "ok"
+    decision = F.from_json("value_json", "zooId bigint, animalId bigint, animalCalorieFill bigint")
+    key = F.from_json("key_json", FILL_KEY_JSON)
+    decisions = decoded.filter((F.col("topic") == "processed-food") & ok).select(
+        decision["zooId"].alias("zoo_id"), decision["animalId"].alias("animal_id"),
+        decision["animalCalorieFill"].alias("fill"), F.lit(1).alias("decision")).filter("animal_id <> -1")
+    statuses = decoded.filter((F.col("topic") == "animal-status") & ok & (F.col("key_status") == "ok")).select(
+        key["zooId"].alias("zoo_id"), key["animalId"].alias("animal_id"),
+        F.get_json_object("value_json", "$.fill").cast("long").alias("fill"), F.lit(0).alias("decision"))
+    counts = decisions.unionByName(statuses).groupBy("zoo_id", "animal_id", "fill").agg(
+        F.count_if(F.col("decision") == 1).alias("decisions"), F.count_if(F.col("decision") == 0).alias("statuses"))
+    return counts.filter("decisions <> statuses")
+
+
+def reconcile_output_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Find decisions and statuses lost or published twice, in the two output topics of the feeding job.
+
+    Both topics are decoded once into ``<out>/records``; undecodable parts go to ``<out>/quarantine``.
+    """
+    out = out or output_dir(spark, "reconciled")
+    records = wire_records(spark, data_dir).filter(F.col("topic").isin("processed-food", "animal-status"))
+    decoded = decode_wire(records, schema_registry(spark, data_dir))
+    write_records(decoded, f"{out}/records")
+    written = spark.read.schema(decoded.schema).parquet(f"{out}/records")
+    write_records(quarantine_of(written), f"{out}/quarantine")
+    return unmatched_outputs(written)

@@ -36,7 +36,9 @@ class Feeder(StoreFunction):
         self.caps, self.fills = stores[CAPS], stores[FILLS]
 
     def seed(self, row: Row) -> None:
-        self.fills.put(row.animal_id, row.fill)
+        for store, value in ((self.caps, row.max_calories), (self.fills, row.fill)):
+            if value is not None:
+                store.put(row.animal_id, value)
 
     def process(self, row: Row) -> Iterator[tuple]:
         if row.kind == folds.KIND_MEMBER:

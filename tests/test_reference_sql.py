@@ -22,6 +22,7 @@ QUERIES = {
     "top_fed_animals": feeding.top_fed_animals,
     "fill_utilisation": feeding.fill_utilisation,
     "memberless_parcels": feeding.memberless_parcels,
+    "parcels_fed_to_departed": feeding.parcels_fed_to_departed,
     "daily_zoo_intake": feeding.daily_zoo_intake,
     "resume_feeding_from_status": feeding.resume_feeding_from_status,
     "zoo_membership_history": membership.zoo_membership_history,
@@ -54,7 +55,7 @@ QUERIES = {
     "wire_schema_usage": wire.wire_schema_usage,
 }
 
-ON_ODD = ["feed_parcels", "feed_parcels_seeded", "zoo_membership_history", "current_animals",
+ON_ODD = ["parcels_fed_to_departed", "feed_parcels", "feed_parcels_seeded", "zoo_membership_history", "current_animals",
           "changelog_quality_report", "parcel_member_lookup", "first_member_per_parcel", "late_parcels",
           "upsert_animal_fill", "capped_running_fill", "absent_key_tombstones", "mismatched_key_records"]
 
