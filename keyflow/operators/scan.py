@@ -1,8 +1,8 @@
 """Running aggregates that split every key's scan into order blocks.
 
 A running sum, minimum or maximum over a key's rows in order is associative,
-so it need not run in one task per key: the order column is cut into blocks at
-approximate quantiles, the running aggregate runs inside each (key, block), and
+so it need not run in one task per key: the rows are dealt into blocks by ranges
+of the order column, the running aggregate runs inside each (key, block), and
 each block adds the aggregate of the key's earlier blocks, taken from a small
 table of block totals.  A key holding a large share of the rows is then spread
 over as many tasks as it has blocks.
@@ -15,12 +15,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_AGGS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
-
+from keyflow.session import output_dir
 
-def default_blocks(df: DataFrame) -> int:
-    """Four blocks per shuffle partition, so blocks grow in number with the partitions."""
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_AGGS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 
 
 def order_bounds(df: DataFrame, column: str, blocks: int) -> list:
@@ -65,6 +62,21 @@ def _combine(kind: str, within: Column, before: Column) -> Column:
     return F.coalesce(pick(within, before), within, before)
 
 
+def order_blocks(df: DataFrame, column: str, blocks: int | None = None) -> DataFrame:
+    """The rows with ``_block``: the number of the range of ``column`` that they fall in.
+
+    Spark deals the rows by ranges of about equal size; those equal in ``column``
+    share a block.  Without a number of ``blocks``, adaptive execution joins small
+    neighbours, so the number fits the data.  The rows are written to the shared
+    folder, so that a task which runs again finds each row in the same block.
+    """
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(*([blocks] if blocks else []), column).withColumn("_block", F.spark_partition_id())
+    path = output_dir(spark, "order-blocks")
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
+
+
 def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -72,38 +84,31 @@ def running_aggregate(
     value: str,
     kind: str,
     out: str,
-    block_column: str,
-    bounds: Sequence | None = None,
     blocks: int | None = None,
     include_current: bool = True,
 ) -> DataFrame:
     """Add ``out``: the ``kind`` aggregate of ``value`` over the key's rows up to each row.
 
-    ``order`` must sort rows the same way as ``block_column`` does (the block
-    column is its leading column or agrees with it).  With
+    Blocks are ranges of the first ``order`` column.  Rows that ``order_blocks``
+    gave keep their blocks, so several aggregates can share them.  With
     ``include_current=False`` the row itself is left out.
     """
     agg = _AGGS[kind]
-    if bounds is None:
-        if blocks is None:
-            blocks = default_blocks(df)
-        bounds = order_bounds(df, block_column, blocks)
-    rows = df.withColumn("_block", block_of(block_column, bounds))
+    shared = "_block" in df.columns
+    rows = df if shared else order_blocks(df, order[0], blocks)
     end = Window.currentRow if include_current else -1
     w = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    rows = rows.withColumn("_within", agg(value).over(w))
     totals = rows.groupBy(*keys, "_block").agg(agg(value).alias("_total"))
     wb = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*keys, "_block", agg("_total").over(wb).alias("_before")) if kind != "count" else \
-        totals.select(*keys, "_block", F.sum("_total").over(wb).alias("_before"))
-    joined = rows.join(prefix, [*keys, "_block"], "left")
-    return joined.withColumn(out, _combine(kind, F.col("_within"), F.col("_before"))).drop(
-        "_block", "_within", "_before")
+    add_up = F.sum if kind == "count" else agg
+    prefix = totals.select(*keys, "_block", add_up("_total").over(wb).alias("_before"))
+    joined = rows.withColumn("_within", agg(value).over(w)).join(prefix, [*keys, "_block"], "left")
+    done = joined.withColumn(out, _combine(kind, F.col("_within"), F.col("_before"))).drop("_within", "_before")
+    return done if shared else done.drop("_block")
 
 
 def running_total(deltas: DataFrame, group: str, order: Sequence[str], initial: Column,
-                  add: Callable[[Column], Column], subtract: Callable[[Column], Column], out: str,
-                  bounds: Sequence | None = None) -> DataFrame:
+                  add: Callable[[Column], Column], subtract: Callable[[Column], Column], out: str) -> DataFrame:
     """Add ``out``: each group's total after every addition (``op`` 1) and retraction (``op`` -1).
 
     A total starts at ``initial``; ``add`` and ``subtract`` give the total after a
@@ -113,5 +118,5 @@ def running_total(deltas: DataFrame, group: str, order: Sequence[str], initial:
     """
     start = F.lit(0).cast("long")
     move = F.when(F.col("op") > 0, add(start)).otherwise(subtract(start))
-    moved = running_aggregate(deltas.withColumn("_move", move), [group], order, "_move", "sum", out, order[0], bounds)
+    moved = running_aggregate(deltas.withColumn("_move", move), [group], order, "_move", "sum", out)
     return moved.withColumn(out, initial + F.col(out)).drop("_move")

@@ -25,7 +25,7 @@ from keyflow.functions import avro, folds
 from keyflow.operators import changelog as cl
 from keyflow.operators.lookup import sets_at_points
 from keyflow.operators.retraction import retracting_aggregate
-from keyflow.operators.scan import default_blocks, order_bounds, running_aggregate, running_total
+from keyflow.operators.scan import order_blocks, running_aggregate, running_total
 from keyflow.plans import inputs
 from keyflow.session import output_dir
 from keyflow.sources.sinks import write_records
@@ -117,25 +117,21 @@ def zoo_membership_as_of(spark: SparkSession, data_dir: str,
     return current_membership(cl.valid_changes(flat))
 
 
-def size_timeline(valid: DataFrame, n: Names = ZOO, bounds: list | None = None) -> DataFrame:
+def size_timeline(valid: DataFrame, n: Names = ZOO) -> DataFrame:
     """Members of the zoo after each delta: a running sum of the deltas' ops.
 
     The sum runs per (zoo, block of arrival order), so a zoo with many changes
-    is spread over many tasks; ``bounds`` are the block boundaries of the
-    order column (computed from ``valid`` when not given).
+    is spread over many tasks.
     """
     d = deltas(kept_with_current(valid, n), n)
-    if bounds is None:
-        bounds = order_bounds(valid, n.order, _blocks(valid))
-    t = running_aggregate(d, [n.group], [n.order, "step"], "op", "sum", "member_count", n.order, bounds)
+    t = running_aggregate(d, [n.group], [n.order, "step"], "op", "sum", "member_count")
     return t.select(n.order, "step", n.group, F.col("member_count").cast("long").alias("member_count"))
 
 
 def capacity_timeline(valid: DataFrame, initial: Column, add: Callable[[Column], Column],
-                      subtract: Callable[[Column], Column], out: str, bounds: list | None = None) -> DataFrame:
+                      subtract: Callable[[Column], Column], out: str) -> DataFrame:
     """Each zoo's total after every retraction and addition, by the caller's functions."""
-    totals = running_total(deltas(kept_with_current(valid)), "zoo_id", ["seq", "step"], initial, add, subtract, out,
-                           bounds)
+    totals = running_total(deltas(kept_with_current(valid)), "zoo_id", ["seq", "step"], initial, add, subtract, out)
     return totals.select("seq", "step", "zoo_id", F.col(out).cast("long").alias(out))
 
 
@@ -143,7 +139,7 @@ def zoo_capacity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total calorie cap of each zoo's members after every membership change."""
     return capacity_timeline(
         valid_animal_changes(spark, data_dir), F.lit(0), lambda total: total + F.col("max_calories"),
-        lambda total: total - F.col("max_calories"), "total_max_calories", seq_bounds(spark, data_dir))
+        lambda total: total - F.col("max_calories"), "total_max_calories")
 
 
 def zoo_top_cap_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,18 +151,8 @@ def zoo_top_cap_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         output="top_max_calories long, top_animals long")
 
 
-def _blocks(df: DataFrame) -> int:
-    return default_blocks(df)
-
-
-def seq_bounds(spark: SparkSession, data_dir: str) -> list:
-    """Block boundaries of the animals changelog's seq, from the raw table."""
-    raw = inputs.animal_changes(spark, data_dir)
-    return order_bounds(raw, "seq", _blocks(raw))
-
-
 def zoo_size_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_timeline(valid_animal_changes(spark, data_dir), bounds=seq_bounds(spark, data_dir))
+    return size_timeline(valid_animal_changes(spark, data_dir))
 
 
 def emptied_zoos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,10 +178,9 @@ def sized_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = deltas(kept_with_current(valid_animal_changes(spark, data_dir)), carry=("ts",))
     item = avro.number_len("animal_id") + avro.number_len("zoo_id") + avro.number_len("max_calories")
-    d = d.withColumn("_item_bytes", F.col("op") * item)
-    bounds = seq_bounds(spark, data_dir)
-    d = running_aggregate(d, ["zoo_id"], ["seq", "step"], "op", "sum", "n", "seq", bounds)
-    running = running_aggregate(d, ["zoo_id"], ["seq", "step"], "_item_bytes", "sum", "items_bytes", "seq", bounds)
+    d = order_blocks(d.withColumn("_item_bytes", F.col("op") * item), "seq")
+    d = running_aggregate(d, ["zoo_id"], ["seq", "step"], "op", "sum", "n")
+    running = running_aggregate(d, ["zoo_id"], ["seq", "step"], "_item_bytes", "sum", "items_bytes")
     key_bytes = F.lit(avro.HEADER_BYTES) + avro.number_len("zoo_id")
     value_bytes = F.lit(avro.HEADER_BYTES) + F.when(
         F.col("n") == 0, F.lit(1)).otherwise(avro.number_len("n") + F.col("items_bytes") + 1)

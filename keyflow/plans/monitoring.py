@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import changelog as cl
-from keyflow.operators.scan import default_blocks, order_bounds, running_aggregate
+from keyflow.operators.scan import running_aggregate
 from keyflow.plans import inputs
 
 
@@ -43,10 +43,8 @@ def late_parcels(spark: SparkSession, data_dir: str, lag_seconds: int = 3600) ->
     many tasks as there are blocks instead of one.
     """
     parcels = inputs.food_parcels(spark, data_dir).select("seq", "ts", "zoo_id")
-    bounds = order_bounds(parcels, "seq", default_blocks(parcels))
     once = cl.distinct_arrivals(parcels, ["seq"])
-    scanned = running_aggregate(once, [], ["seq"], "ts", "max", "max_ts_before", "seq", bounds,
-                                include_current=False)
+    scanned = running_aggregate(once, [], ["seq"], "ts", "max", "max_ts_before", include_current=False)
     lag = F.unix_micros(F.col("max_ts_before")) - F.unix_micros(F.col("ts"))
     late = scanned.filter(lag > F.lit(lag_seconds * 1_000_000))
     return late.select("seq", "ts", "zoo_id", "max_ts_before",

@@ -78,7 +78,7 @@ def test_blocked_running_aggregate_equals_window(spark, rows, blocks, kind, incl
     from keyflow.operators.scan import running_aggregate
     data = [(k, i * 10, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k long, o long, v long")
-    got = running_aggregate(df, ["k"], ["o"], "v", kind, "r", "o", blocks=blocks, include_current=include_current)
+    got = running_aggregate(df, ["k"], ["o"], "v", kind, "r", blocks=blocks, include_current=include_current)
     end = Window.currentRow if include_current else -1
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, end)
     agg = {"sum": F.sum, "min": F.min, "max": F.max}[kind]
