@@ -97,13 +97,13 @@ def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_of(decoded_wire(spark, data_dir))
 
 
-def record_size_audit(spark: SparkSession, data_dir: str, limit: int = MESSAGE_LIMIT) -> DataFrame:
-    """Key plus value bytes per record; records over ``limit`` are also written apart."""
+def record_size_audit(spark: SparkSession, data_dir: str, limit: int = MESSAGE_LIMIT,
+                      out: str | None = None) -> DataFrame:
+    """Key plus value bytes per record; records over ``limit`` are also written to ``out``."""
     r = wire_records(spark, data_dir)
     size = (F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))).cast("long")
-    audited = r.select(*RECORD_ID, size.alias("bytes")).withColumn("over_limit", F.col("bytes") > limit)
-    write_records(r.join(audited.filter("over_limit"), RECORD_ID, "left_semi"), output_dir(spark, "oversize-records"))
-    return audited
+    write_records(r.filter(size > limit), out or output_dir(spark, "oversize-records"))
+    return r.select(*RECORD_ID, size.alias("bytes"), (size > limit).alias("over_limit"))
 
 
 def wire_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,9 @@ def publish_seed_state(spark: SparkSession, data_dir: str, n: int = 8) -> DataFr
 
 def membership_output_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history row framed for the zoo-animals topic, written to its output."""
-    out = encoded_history(valid_animal_changes(spark, data_dir))
+    registry = schema_registry(spark, data_dir)
+    ids = [newest_schema(registry, f"zoo-animals-{part}").schema_id for part in PARTS]
+    out = encoded_history(valid_animal_changes(spark, data_dir), *ids)
     path = output_dir(spark, "zoo-animals")
     write_records(out, path)
     return spark.read.parquet(path)

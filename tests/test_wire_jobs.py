@@ -278,3 +278,11 @@ def test_record_sizes_over_time_match_encoded_history(spark, sf001):
     got = {(r.zoo_id, r.day): (r.rows, r.max_members, r.max_bytes)
            for r in membership.membership_record_sizes_over_time(spark, sf001).collect()}
     assert got == expected
+
+
+def test_records_over_the_limit_are_written_apart(spark, odd_dir, tmp_path):
+    audited = wire.record_size_audit(spark, odd_dir, limit=12, out=f"{tmp_path}/large")
+    large = audited.filter("over_limit").select(*wire.RECORD_ID)
+    written = spark.read.parquet(f"{tmp_path}/large")
+    assert 0 < large.count() < audited.count()
+    assert sorted(large.collect()) == sorted(written.select(*wire.RECORD_ID).collect())
