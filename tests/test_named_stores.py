@@ -56,6 +56,17 @@ def test_stores_outlive_restarts(spark, tmp_path):
     assert stores.read_store(spark, f"{tmp_path}/cp", "last").count() == 4
 
 
+def test_many_groups_share_a_call_into_the_state(spark, tmp_path):
+    schema = "seq long, house long, guest string, leaves boolean"
+    spark.createDataFrame([(n, n, "al", False) for n in range(500)], schema).write.parquet(f"{tmp_path}/in")
+    rows = stores.run_function(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), ["house"], ["seq"], visits_function())
+    rows.writeStream.format("parquet").option("path", f"{tmp_path}/out").option(
+        "checkpointLocation", f"{tmp_path}/cp").trigger(availableNow=True).start().awaitTermination()
+    assert {r.house for r in spark.read.parquet(f"{tmp_path}/out").filter("visits = 1").collect()} == set(range(500))
+    kept = spark.read.format("statestore").option("stateVarName", "visits").load(f"{tmp_path}/cp")
+    assert kept.count() == 500 and kept.select("key").distinct().count() <= stores.BUCKETS
+
+
 def test_feeder_keeps_large_numbers_beside_invalid_parcels(spark, tmp_path):
     """Numbers above 2**53 stay exact in decisions and stores when other parcels of the batch have nulls."""
     big = 2 ** 60 + 1
