@@ -1,12 +1,15 @@
 """Sets of members as they stood at each record, on changes and records made up at random."""
 
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions import folds
 from keyflow.operators import lookup
+from keyflow.streaming import processors
 
 
 @pytest.mark.parametrize("large", [0, lookup.LARGE])
@@ -26,3 +29,16 @@ def test_sets_are_those_in_force_whether_groups_are_cut_or_not(spark, monkeypatc
         expected[seq] = zoo, sorted(caps.items())
     assert {r.seq: (r.zoo, [tuple(m) for m in r.members]) for r in got.collect()} == expected
     assert not got.filter("members IS NULL").count()
+
+
+def test_a_large_zoo_sends_its_sets_in_several_frames(monkeypatch):
+    monkeypatch.setattr(processors, "SET_ITEMS", 10, raising=False)
+    stored = {}
+    state = SimpleNamespace(iterator=lambda: iter(()), updateValue=lambda key, value: stored.update({key: value}))
+    sets = processors.DeltasToSets()
+    sets.init(SimpleNamespace(getMapState=lambda *names: state))
+    deltas = pd.DataFrame({"seq": range(20), "step": 1, "op": 1, "zoo_id": 7, "animal_id": range(20), "max_calories": 5})
+    frames = list(sets.handleInputRows((7,), iter([deltas]), None))
+    assert len(frames) > 5 and max(frame["members"].map(len).sum() for frame in frames) < 30
+    assert [len(members) for frame in frames for members in frame["members"]] == list(range(1, 21))
+    assert len(stored) == 20
