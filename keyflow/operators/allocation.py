@@ -135,12 +135,13 @@ def capped_running_sum(
     as_col = (lambda c: F.col(c) if isinstance(c, str) else
               (F.lit(c) if isinstance(c, int) else c))
     key_col = F.col(key[0]) if len(key) == 1 else F.struct(*[F.col(k) for k in key])
-    prepared = df.select(
+    # The columns of the fold are added after the sort, which then holds the caller's rows only.
+    ordered = df.repartition(*[F.col(k) for k in key]).sortWithinPartitions(*key, *order)
+    prepared = ordered.select(
         "*", key_col.alias("_key"), as_col(amount).cast("long").alias("_amount"),
         as_col(capacity).cast("long").alias("_capacity"),
         (as_col(start).cast("long") if start is not None else F.lit(None).cast("long")).alias("_start"))
     out_schema = T.StructType(prepared.schema.fields + [
         T.StructField("accepted", T.BooleanType()), T.StructField("fill", T.LongType())])
-    ordered = prepared.repartition(*[F.col(k) for k in key]).sortWithinPartitions(*key, *order)
-    result = ordered.mapInArrow(folds.capped_sum_batches, out_schema)
+    result = prepared.mapInArrow(folds.capped_sum_batches, out_schema)
     return result.drop("_key", "_amount", "_capacity", "_start")

@@ -99,3 +99,13 @@ def test_retracting_aggregate_takes_any_state(spark):
         subtract=lambda caps, row: caps[:caps.index(row["cap"])] + caps[caps.index(row["cap"]) + 1:],
         result=lambda caps: (caps[len(caps) // 2] if caps else None,), output="median long").collect()
     assert sorted(map(tuple, rows)) == [(1, 7, 5), (2, 7, 5), (3, 7, 5), (4, 7, 9), (5, 8, 2), (6, 8, None)]
+
+
+def test_capped_sum_sorts_the_callers_columns_only(spark):
+    from keyflow.operators.allocation import capped_running_sum
+
+    rows = spark.createDataFrame([(1, 1, 3), (2, 1, 3), (3, 1, 2)], "seq long, zoo long, amount long")
+    summed = capped_running_sum(rows, ["zoo"], ["seq"], "amount", 5)
+    assert [r.accepted for r in summed.orderBy("seq").collect()] == [True, False, True]
+    plan = summed._jdf.queryExecution().optimizedPlan().toString()
+    assert "_capacity" not in plan[plan.index("Sort ["):]
