@@ -54,6 +54,17 @@ def test_encode_and_decode_jobs(spark, made_docs, made_texts, library, vocabular
         assert row.decoded == (row.text or "")
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    docs = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("long text "), F.when(F.col("id") == 7, 900_000).otherwise(500)))
+    batches = docs.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(batch.rows for batch in batches) == 4000
+    assert sorted(batch.bytes for batch in batches)[-2] < 5_000_000
+
+
 def test_packing_places_every_id_once(made_docs, library):
     docs = {r.doc_id: [*library(r.text), 0] for r in made_docs.collect()}
     sequences = {}
