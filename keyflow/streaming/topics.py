@@ -40,7 +40,7 @@ def feeding_records(decoded: DataFrame) -> DataFrame:
         F.when((F.col("topic") == "food") & value_ok & food["zooId"].isNotNull() & food["calories"].isNotNull(), record(
             folds.KIND_PARCEL, food["zooId"], food_id=food["foodId"], calories=food["calories"])),
         F.when(bad["key"] | bad["value"], record(folds.KIND_INVALID, reason=reason, raw=True)))
-    rows = decoded.select(*RECORD_ID, "ts", F.explode(F.array_compact(found)).alias("record")).select(
+    rows = decoded.select(*RECORD_ID, F.unix_micros("ts").alias("ts"), F.explode(F.array_compact(found)).alias("record")).select(
         *RECORD_ID, "ts", "record.*")
     return grouped_by_zoo(rows, F.col("kind") != folds.KIND_INVALID, "offset")
 

@@ -67,6 +67,29 @@ def test_many_groups_share_a_call_into_the_state(spark, tmp_path):
     assert kept.count() == 500 and kept.select("key").distinct().count() <= stores.BUCKETS
 
 
+def test_a_store_takes_one_call_to_read_and_one_to_write():
+    class Kept:
+        rows, calls = [(1, [5], [50]), (2, [7, 8], [70, 80])], []
+
+        def get(self):
+            self.calls.append("get")
+            return iter(self.rows)
+
+        def put(self, rows):
+            self.calls.append("put")
+            self.rows = rows
+
+    store = stores.Store(Kept())
+    for house in (2, 3, 2):
+        store.open((house,))
+        for guest in range(100):
+            store.put(guest, store.get(guest, 0) + 1)
+    store.save()
+    assert Kept.calls == ["get", "put"]
+    kept = {house: dict(zip(keys, values)) for house, keys, values in store._state.rows}
+    assert kept[1] == {5: 50} and kept[2] == {guest: 2 for guest in range(100)} | {7: 72, 8: 82} and len(kept[3]) == 100
+
+
 def test_feeder_keeps_large_numbers_beside_invalid_parcels(spark, tmp_path):
     """Numbers above 2**53 stay exact in decisions and stores when other parcels of the batch have nulls."""
     big = 2 ** 60 + 1
