@@ -144,9 +144,12 @@ def redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+TASK_ROWS = 1_000_000
+
+
 def reused_food_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = inputs.food_parcels(spark, data_dir).select("seq", "food_id", "zoo_id")
-    once = cl.distinct_arrivals(parcels, ["seq"], cluster=["food_id"])
+    once = cl.distinct_arrivals(parcels, ["seq"], cluster=["food_id"], task_rows=TASK_ROWS)
     agg = once.groupBy("food_id").agg(
         F.count("*").alias("parcels"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.count_distinct("zoo_id").alias("zoos"))

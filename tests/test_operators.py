@@ -109,3 +109,9 @@ def test_capped_sum_sorts_the_callers_columns_only(spark):
     assert [r.accepted for r in summed.orderBy("seq").collect()] == [True, False, True]
     plan = summed._jdf.queryExecution().optimizedPlan().toString()
     assert "_capacity" not in plan[plan.index("Sort ["):]
+
+
+def test_distinct_arrivals_make_more_partitions_for_more_rows(spark):
+    rows = spark.range(2000).select((F.col("id") % 1000).alias("seq"), (F.col("id") % 1000 % 7).alias("food_id"))
+    once = cl.distinct_arrivals(rows, ["seq"], cluster=["food_id"], task_rows=100)
+    assert once.count() == 1000 and once.rdd.getNumPartitions() == 20
