@@ -286,3 +286,9 @@ def test_records_over_the_limit_are_written_apart(spark, odd_dir, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/large")
     assert 0 < large.count() < audited.count()
     assert sorted(large.collect()) == sorted(written.select(*wire.RECORD_ID).collect())
+
+
+def test_membership_history_decodes_the_records_once(spark, odd_dir, capsys):
+    history = wire.membership_from_wire(spark, odd_dir)
+    history.explain()
+    assert "decode_part" not in capsys.readouterr().out
