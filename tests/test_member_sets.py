@@ -3,7 +3,9 @@
 import random
 from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def test_sets_are_those_in_force_whether_groups_are_cut_or_not(spark, monkeypatc
     assert not got.filter("members IS NULL").count()
 
 
+def test_bytes_of_members_are_joined_without_a_step_for_each():
+    members = pa.array([{"id": n, "item": b"%d," % n} for n in range(6)],
+                       pa.struct([("id", pa.int64()), ("item", pa.binary())]))
+    joined = folds.joined_bytes(members.take(pa.array([4, 0, 2, 2, 5])), np.array([0, 2, 2, 5], np.int32))
+    assert joined.to_pylist() == [b"4,0,", b"", b"2,2,5,"]
+
+
 def test_a_large_zoo_sends_its_sets_in_several_frames(monkeypatch):
     monkeypatch.setattr(processors, "SET_ITEMS", 10, raising=False)
     stored = {}
