@@ -3,8 +3,10 @@
 import datetime as dt
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflow.plans import wire
 from keyflow.sources.tables import SCHEMAS, read_records
@@ -90,6 +92,53 @@ def test_a_store_takes_one_call_to_read_and_one_to_write():
     assert kept[1] == {5: 50} and kept[2] == {guest: 2 for guest in range(100)} | {7: 72, 8: 82} and len(kept[3]) == 100
 
 
+def test_records_seen_take_a_call_for_each_span_of_time(spark):
+    """Not one for each record, and no span is read that a micro-batch has no records of."""
+    class Seen(dict):
+        calls = []
+
+        def getValue(self, key):
+            self.calls.append(key)
+            return self.get(key)
+
+        def updateValue(self, key, value):
+            self[key] = value
+
+    class Handle:
+        def getListState(self, *_):
+            return None
+
+        def getMapState(self, *_):
+            return Seen()
+
+    group = T.StructType([T.StructField("house", T.LongType())])
+    processor = stores.FunctionProcessor(stores.StoreFunction(), group, ["seq", "kind"], pa.schema([]), "day")
+    processor.init(Handle())
+
+    def unseen(*records):
+        rows = [dict(zip(("seq", "kind", "day", "house"), record)) for record in records]
+        return sorted((r["seq"], r["kind"]) for r in processor._unseen(pa.Table.from_pylist(rows)).to_pylist())
+
+    assert unseen(*[(seq, 0, seq // 500, 1) for seq in range(1000)] * 2) == [(seq, 0) for seq in range(1000)]
+    assert Seen.calls == [(0, 0), (1, 0)]
+    assert unseen((999, 0, 1, 1), (999, 1, 1, 1), (1500, 0, 3, 1), (1400, 0, 3, 1), (1500, 0, 3, 1)) == [
+        (999, 1), (1400, 0), (1500, 0)]
+    assert sorted(Seen.calls[2:]) == [(1, 0), (1, 1), (3, 0)]
+
+
+def test_feeder_drops_records_delivered_again(spark, tmp_path):
+    """In the same micro-batch, in a later one, and after a later change of the cap."""
+    first = [(1, START, 5, (5, 7, 10))], [(2, START, 1, 7, 4), (2, START, 1, 7, 4)]
+    later = [(3, START, 5, (5, 7, 20)), (1, START, 5, (5, 7, 10))], [(2, START, 1, 7, 4), (4, START, 1, 7, 15)]
+    for batch in (first, later):
+        for name, rows in zip(("animal_changes", "food_parcels"), batch):
+            spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(f"{tmp_path}/{name}")
+        source = [spark.readStream.schema(SCHEMAS[n]).parquet(f"{tmp_path}/{n}") for n in ("animal_changes", "food_parcels")]
+        jobs.feeding_stream(*source, f"{tmp_path}/out", f"{tmp_path}/cp").awaitTermination()
+    decided = spark.read.parquet(f"{tmp_path}/out/decisions").select("seq", "fill", "status").collect()
+    assert sorted(map(tuple, decided)) == [(2, 4, "accepted"), (4, 19, "accepted")]
+
+
 def test_feeder_keeps_large_numbers_beside_invalid_parcels(spark, tmp_path):
     """Numbers above 2**53 stay exact in decisions and stores when other parcels of the batch have nulls."""
     big = 2 ** 60 + 1
