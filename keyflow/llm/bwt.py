@@ -6,6 +6,7 @@ and deals every suffix to the bucket of its next character, which sorts all
 suffixes by one more character.  Neighbours that were in different blocks, or
 fall into different buckets, are in different blocks from then on.  After
 ``depth`` rounds a block holds the suffixes that share ``depth`` characters.
+Suffixes alone in their block are settled and take no part in later rounds.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 import numpy as np
 
 END_MARK = b"\xff"
+SETTLED = 0.95  # settled suffixes leave once no more than this share is left
 
 
 def transform(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,39 +32,54 @@ def transform(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     rank, reach = text.astype(np.int64), 1
     while True:
         keys = rank * (len(text) + 512) + rank[after]
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         rank = np.empty_like(rank)
         rank[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[0]]) != 0)
         reach *= 2
-        if reach >= sizes.max() or rank[order[-1]] == len(text) - 1:
+        if rank[order[-1]] == len(text) - 1:
+            return order, text[before[order]]
+        if reach >= sizes.max():
+            # Equal strings keep their order, so that their transforms agree.
+            order = np.argsort(rank, kind="stable")
             return order, text[before[order]]
         after = after[after]
 
 
 def merge_blocks(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shard and block of every suffix in merged order, sorted by ``depth`` characters."""
+    """The suffixes that share ``depth`` characters with another one, in merged order, and their blocks.
+
+    A suffix is given by its place in the transforms laid end to end.
+    """
     characters = np.concatenate(transforms)
-    kind = np.uint8 if len(transforms) <= 256 else np.uint32
-    shard = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
-    block = np.zeros(len(characters), np.int32)
-    merged = np.empty_like(characters)
+    # Where the suffix that starts one character earlier stands in its shard's order.
+    before = np.empty(len(characters), np.int32)
+    base = 0
+    for one in transforms:
+        before[base + np.argsort(one, kind="stable")] = np.arange(base, base + len(one), dtype=np.int32)
+        base += len(one)
+    merged, block = np.arange(len(characters), dtype=np.int32), np.zeros(len(characters), np.int32)
     for _ in range(depth):
-        # Suffixes of one shard keep their order, so its characters are read in sequence.
-        merged[np.argsort(shard, kind="stable")] = characters
-        deal = np.argsort(merged, kind="stable")
-        dealt, old = merged[deal], block[deal]
-        shard = shard[deal]
-        block[0] = 0
-        np.cumsum((dealt[1:] != dealt[:-1]) | (old[1:] != old[:-1]), out=block[1:])
-        if block[-1] == len(block) - 1:
-            break
-    return shard, block
+        dealt = characters[merged]
+        deal = np.argsort(dealt, kind="stable")
+        dealt, old, merged = dealt[deal], block[deal], before[merged[deal]]
+        new = np.ones(len(merged) + 1, bool)
+        np.not_equal(dealt[1:], dealt[:-1], out=new[1:-1])
+        new[1:-1] |= old[1:] != old[:-1]
+        block = np.cumsum(new[:-1], dtype=np.int32)
+        # A suffix alone in its block stays alone, and so do those that end in it.
+        shared = ~(new[:-1] & new[1:])
+        if np.count_nonzero(shared) < SETTLED * len(merged):
+            merged, block = merged[shared], block[shared]
+    return merged, block
 
 
-def repeated_starts(strings: Sequence[bytes], counts: np.ndarray, depth: int, shard_bytes: int) -> list[np.ndarray]:
-    """For each string, which of its first ``counts`` starts begin ``depth`` bytes that also
+def repeated_starts(strings: Sequence[bytes], counts: np.ndarray, depth: int,
+                    shard_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each string's first ``counts`` starts, those that begin ``depth`` bytes that also
     begin in an earlier string, or earlier in the same one.
 
+    They come in runs: the number of the string, the first start and the end of each run.
+
     The strings are parts of UTF-8 texts, so they never hold the byte ``END_MARK``.
     """
     sizes = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
@@ -76,9 +93,8 @@ def repeated_starts(strings: Sequence[bytes], counts: np.ndarray, depth: int, sh
                                    begins[first:last] - base)
         orders.append(order + base)
         transforms.append(changed)
-    shard, block = merge_blocks(transforms, depth)
-    place = np.empty(len(text), np.int64)
-    place[np.argsort(shard, kind="stable")] = np.concatenate(orders)
+    merged, block = merge_blocks(transforms, depth)
+    place = np.concatenate(orders)[merged]
     wanted = np.arange(len(text)) - np.repeat(begins, sizes) < np.repeat(counts, sizes)
     keep = wanted[place]
     place, block = place[keep], block[keep]
@@ -86,4 +102,7 @@ def repeated_starts(strings: Sequence[bytes], counts: np.ndarray, depth: int, sh
     place, block = place[by_block], block[by_block]
     repeated = np.zeros(len(text), bool)
     repeated[place[1:][block[1:] == block[:-1]]] = True
-    return [repeated[b:b + c] for b, c in zip(begins, counts)]
+    # A string's last bytes never count as starts, so no run reaches into the next string.
+    first, end = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+    owner = np.searchsorted(begins, first, side="right") - 1
+    return owner, first - begins[owner], end - begins[owner]

@@ -172,14 +172,10 @@ def _merge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Over stretch texts sorted by anchor: the runs of strings that also start earlier."""
     def merge(rows: list[tuple]) -> pa.RecordBatch:
         rows.sort(key=lambda r: (r[1], r[2]))
-        found = repeated_starts([r[4] for r in rows], np.array([r[3] for r in rows]), LENGTH, SHARD_BYTES)
-        out = []
-        for row, repeated in zip(rows, found):
-            edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-            out += [(row[1], row[2] + a, b - a) for a, b in edges.reshape(-1, 2).tolist()]
-        doc, start, count = zip(*out) if out else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int64()),
-                                           pa.array(count, pa.int32())], ["doc", "start", "count"])
+        docs, starts, counts = (np.array([r[i] for r in rows], np.int64) for i in (1, 2, 3))
+        owner, first, end = repeated_starts([r[4] for r in rows], counts, LENGTH, SHARD_BYTES)
+        return pa.RecordBatch.from_arrays([pa.array(docs[owner]), pa.array(starts[owner] + first),
+                                           pa.array((end - first).astype(np.int32))], ["doc", "start", "count"])
 
     rows: list[tuple] = []
     size = 0

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from keyflow.llm import alike, fingerprints, near_duplicates, pii, quality, repeated_text
+from keyflow.llm import alike, bwt, fingerprints, near_duplicates, pii, quality, repeated_text
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -130,6 +130,25 @@ def test_rows_that_repeat_key_and_text_stay_once(spark):
     assert sorted(map(tuple, kept.collect())) == sorted(set(rows))
 
 
+def test_merged_transforms_settle_suffixes_and_find_repeats():
+    """Runs of repeated starts equal brute force; suffixes that share nothing leave the merge."""
+    rng, depth = random.Random(5), 12
+    strings = [bytes(rng.choices(b"ab", k=rng.randint(depth, 60))) for _ in range(60)] + [b"ab" * 20] * 3
+    counts = np.array([len(s) - depth + 1 for s in strings])
+    seen, expected = set(), set()
+    for number, string in enumerate(strings):
+        for start in range(counts[number]):
+            piece = string[start:start + depth]
+            if piece in seen:
+                expected.add((number, start))
+            seen.add(piece)
+    runs = bwt.repeated_starts(strings, counts, depth, 300)
+    assert {(n, s) for n, first, end in zip(*(r.tolist() for r in runs)) for s in range(first, end)} == expected
+    transforms = [bwt.transform(np.frombuffer(s + bwt.END_MARK, np.uint8), np.zeros(1, int))[1] for s in (b"abcdefgh", b"abcdxyzw")]
+    merged, _ = bwt.merge_blocks(transforms, 3)
+    assert len(merged) < 9
+
+
 def test_repeated_text_equals_brute_force(made_docs):
     seen, expected = set(), {}
     for key, text in sorted((r.doc_id, r.text or "") for r in made_docs.collect()):
