@@ -23,11 +23,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 SPACE, LETTER, NUMBER, OTHER, END = range(5)
 NO_RANK = np.iinfo(np.int32).max
 BATCH_CHARS = 4_000_000
+KNOWN_BYTES = 8_000_000
 
 
 def character_classes() -> np.ndarray:
@@ -170,16 +172,44 @@ def gather(values: np.ndarray, counts: np.ndarray, index: np.ndarray) -> tuple[n
     return values[shift + np.arange(len(shift))], sizes
 
 
+class KnownWords:
+    """A lexicon that ``encode`` fills as it goes, so a word common to many batches is merged once.
+
+    It starts anew when its words take more than ``KNOWN_BYTES``.
+    """
+
+    def __init__(self) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        self.words = pa.array([], pa.binary())
+        self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or -1."""
+        return pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def add(self, words: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
+        if self.words.nbytes > KNOWN_BYTES:
+            self.clear()
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+
+
 def word_ids(words: pa.Array, vocabulary: Vocabulary, lexicon=None) -> tuple[np.ndarray, np.ndarray]:
     """Ids and id counts of distinct words, from the lexicon where it knows them."""
     if lexicon is None:
         return merge_words(words, vocabulary)
     numbers = lexicon.find(words)
     unseen = np.flatnonzero(numbers < 0)
-    ids, counts = merge_words(words.take(pa.array(unseen)), vocabulary)
+    new = words.take(pa.array(unseen))
+    ids, counts = merge_words(new, vocabulary)
     row = numbers.copy()
     row[unseen] = len(lexicon.counts) + np.arange(len(unseen))
-    return gather(np.concatenate([lexicon.ids, ids]), np.concatenate([lexicon.counts, counts]), row)
+    found = gather(np.concatenate([lexicon.ids, ids]), np.concatenate([lexicon.counts, counts]), row)
+    if isinstance(lexicon, KnownWords):
+        lexicon.add(new, ids, counts)
+    return found
 
 
 def encode(texts: Sequence[str], vocabulary: Vocabulary, lexicon=None) -> Iterator[np.ndarray]:

@@ -37,10 +37,10 @@ OUT_ROWS = 4096
 
 def _encode_partition(vocabulary, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, at = TaskContext.get().partitionId(), 0
+        part, at, known = TaskContext.get().partitionId(), 0, bpe.KnownWords()
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids = [np.append(x, np.uint32(end_id)) for x in bpe.encode(texts, vocabulary.value)]
+            ids = [np.append(x, np.uint32(end_id)) for x in bpe.encode(texts, vocabulary.value, known)]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             begins = at + np.cumsum(sizes) - sizes
             at += int(sizes.sum())

@@ -36,6 +36,17 @@ def test_encoder_equals_the_library(library, vocabulary):
         assert bpe.decode(ids, vocabulary) == text
 
 
+def test_words_common_to_batches_are_merged_once(vocabulary, monkeypatch):
+    merged, merge = [], bpe.merge_words
+    monkeypatch.setattr(bpe, "merge_words", lambda words, v: merged.extend(words.to_pylist()) or merge(words, v))
+    monkeypatch.setattr(bpe, "KNOWN_BYTES", 1000)
+    known, batches = bpe.KnownWords(), [["a fine day", ""], ["a day<|endoftext|> off", "fine"], ["x" * 2000], ["a fine day"]]
+    found = [[ids.tolist() for ids in bpe.encode(texts, vocabulary, known)] for texts in batches[:2]]
+    assert len(merged) == len(set(merged)) and b" day" in merged
+    found += [[ids.tolist() for ids in bpe.encode(texts, vocabulary, known)] for texts in batches[2:]]
+    assert found == [[ids.tolist() for ids in bpe.encode(texts, vocabulary)] for texts in batches]
+
+
 def test_lexicon_numbers_its_words(tmp_path, vocabulary):
     words = sorted({b" the", b" then", b" than", b"a", b"ab", b"b", "é".encode()})
     ids, counts = bpe.merge_words(pa.array(words, pa.binary()), vocabulary)
