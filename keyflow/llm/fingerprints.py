@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.columns import let
-from keyflow.operators.scan import block_of, order_bounds
 from keyflow.session import configure
 
 PIECE = 300
 ROUNDS = 12
 RETRIES = 2
+LARGEST = 2**63 - 1  # of all keys
 
 
 def checked(value: Column) -> Column:
@@ -132,29 +132,35 @@ def written_table(cells: Column) -> Column:
         F.concat_ws(":", c["count"], F.hex(c["mixed"])))), ",")
 
 
+def key_ranges(docs: DataFrame) -> DataFrame:
+    """(``block``, ``borrowed``, ``low``, ``high``): keys that a block owns, and the key after its last, which it borrows.
+
+    A block owns the keys from its first to just before the next block's.  The last
+    one borrows the first key of all.
+    """
+    spark = docs.sparkSession
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    firsts = sorted(row.first for row in docs.select("doc").dropna().repartitionByRange(blocks, "doc").groupBy(
+        F.spark_partition_id()).agg(F.min("doc").alias("first")).collect())
+    ranges = []
+    for block, (low, after) in enumerate(zip(firsts, firsts[1:] + firsts[:1])):
+        last = block == len(firsts) - 1
+        ranges += [(block, 0, low, LARGEST if last else after - 1), (block, 1, after, after)]
+    return spark.createDataFrame(ranges, "block int, borrowed int, low long, high long")
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """(``doc``, ``text``, ``next``): every text and that of the next larger key; the first follows the last.
 
     Keys are cut into blocks, each of which also gets the first document of the
     following block, so one shuffle by block brings every document its successor.
+    The ranges of keys are a small table to join with: as an expression, they would
+    outgrow what Spark can compile once there are many.
     """
-    spark = docs.sparkSession
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Quantiles are rounded, so blocks are cut at the first key at or after each.
-    near = block_of("doc", [int(b) for b in order_bounds(docs, "doc", blocks)])
-    firsts = sorted(row.first for row in docs.select(near.alias("block"), "doc").groupBy("block").agg(
-        F.min("doc").alias("first")).collect())
-    count = max(len(firsts), 1)
-    own = block_of("doc", firsts[1:])
-    first = F.col("doc").isin(*firsts) if firsts else F.lit(False)
-    before = F.when(own == 0, F.lit(count - 1)).otherwise(own - 1)
-    spread = docs.withColumn("at", F.explode(F.when(first, F.array(
-        F.struct(own.alias("block"), F.lit(0).alias("borrowed")),
-        F.struct(before.alias("block"), F.lit(1).alias("borrowed")))).otherwise(
-        F.array(F.struct(own.alias("block"), F.lit(0).alias("borrowed"))))))
-    order = Window.partitionBy("at.block").orderBy("at.borrowed", "doc", "text")
-    return spread.withColumn("next", F.lead("text").over(order)).filter("at.borrowed = 0").select(
-        "doc", "text", "next")
+    key = F.coalesce("doc", F.lit(LARGEST))
+    spread = docs.join(F.broadcast(key_ranges(docs)), key.between(F.col("low"), F.col("high")))
+    order = Window.partitionBy("block").orderBy("borrowed", "doc", "text")
+    return spread.withColumn("next", F.lead("text").over(order)).filter("borrowed = 0").select("doc", "text", "next")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,41 +20,6 @@ from keyflow.session import output_dir
 _AGGS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 
 
-def order_bounds(df: DataFrame, column: str, blocks: int) -> list:
-    """Block boundaries of ``column``: approximate quantiles, ``blocks - 1`` at most."""
-    if blocks <= 1:
-        return []
-    probs = [i / blocks for i in range(1, blocks)]
-    return sorted(set(df.approxQuantile(column, probs, min(0.001, 0.25 / blocks))))
-
-
-def _literal(value) -> str:
-    if isinstance(value, bool) or not isinstance(value, (int, float)):
-        raise TypeError("block boundaries must be numbers")
-    return f"{value}L" if isinstance(value, int) else repr(float(value))
-
-
-def _search_sql(column: str, bounds: Sequence, lo: int, hi: int) -> str:
-    """Binary search over ``bounds[lo:hi]``: the count of boundaries at or below ``column``."""
-    if lo == hi:
-        return str(lo)
-    mid = (lo + hi) // 2
-    left = _search_sql(column, bounds, lo, mid)
-    right = _search_sql(column, bounds, mid + 1, hi)
-    return f"(CASE WHEN {column} < {_literal(bounds[mid])} THEN {left} ELSE {right} END)"
-
-
-def block_of(column: str, bounds: Sequence) -> Column:
-    """Index of the block holding ``column``: how many boundaries are at or below it.
-
-    A nested CASE does a binary search over the sorted boundaries, so a row
-    costs about log2(blocks) comparisons inside generated code.
-    """
-    if not bounds:
-        return F.lit(0)
-    return F.expr(_search_sql(f"`{column}`", list(bounds), 0, len(bounds)))
-
-
 def _combine(kind: str, within: Column, before: Column) -> Column:
     if kind in ("sum", "count"):
         return F.coalesce(within, F.lit(0)) + F.coalesce(before, F.lit(0))

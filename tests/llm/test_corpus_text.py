@@ -212,6 +212,19 @@ def test_every_text_meets_the_next(spark, start):
         k: f"t{n}" for k, n in follow.items()}
 
 
+def test_the_plan_that_finds_the_next_text_is_as_small_for_many_partitions(spark, capsys):
+    docs = spark.range(2000).selectExpr("id AS doc", "string(id) AS text")
+    before, sizes = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (4, 200):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            fingerprints.with_next_text(docs).explain(True)
+            sizes.append(len(capsys.readouterr().out))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sizes[1] < 1.5 * sizes[0]
+
+
 def test_empty_tables(made_docs):
     none = made_docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
